@@ -25,7 +25,7 @@ def filter_short_locations(coverage: DataFrame) -> DataFrame:
 
 
 def shortfall_report(coverage: DataFrame, locations: DataFrame, x: int,
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """One warning per location with fewer than ``x`` distinct items; none when ``x <= 0``."""
     if x <= 0:
         coverage = coverage.where(F.lit(False))
@@ -35,7 +35,7 @@ def shortfall_report(coverage: DataFrame, locations: DataFrame, x: int,
 
 
 def shortfall_from_top_items(top: DataFrame, locations: DataFrame, x: int,
-                             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                             max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The shortfall report derived from a top-``x`` result that still has location ids.
 
     A location with fewer than ``x`` items keeps all of them in its top ``x``,

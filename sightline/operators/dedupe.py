@@ -27,6 +27,10 @@ def keep_first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFra
     Columns of ``df`` not named in ``order`` are appended to the sort key, so
     the kept row is the same whole row on every run.
     """
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        # Too few input splits (e.g. one large row group) to spread the map-side
+        # work: shuffle by the key up front, which the aggregate then reuses.
+        df = df.repartition(key)
     tail = [c for c in df.columns if c != key and c not in order]
     sort_columns = [*order, *tail]
     best = F.min(nulls_last_key(sort_columns)).alias("__best")

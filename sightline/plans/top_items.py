@@ -40,7 +40,7 @@ def ranked_top_items(detections: DataFrame, x: int = 10, salts: int | None = Non
 
 
 def named_top_items(detections: DataFrame, locations: DataFrame, x: int = 10, salts: int | None = None,
-                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The top ``x`` rows with the dimension name, ``is_known`` marker and display label."""
     top = ranked_top_items(detections, x, salts)
     named = lookup_location_names(top, locations, max_broadcast_rows)
@@ -49,7 +49,7 @@ def named_top_items(detections: DataFrame, locations: DataFrame, x: int = 10, sa
 
 def top_items_per_location(detections: DataFrame, locations: DataFrame, x: int = 10,
                            salts: int | None = None,
-                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The ranking: location label, item_rank from 1, item_name; at most ``x`` rows per location id.
 
     Two ids sharing a name produce separate, possibly identical rows. With
@@ -80,7 +80,7 @@ def shortfalls_from_named(named: DataFrame, x: int) -> DataFrame:
 
 def top_items_job(spark: SparkSession, detections_path: str, locations_path: str, output_path: str,
                   x: int = 10, shortfall_path: str | None = None, salts: int | None = None,
-                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> JobResult:
+                  max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> JobResult:
     """Parquet to Parquet: deduplicate, rank each location's top ``x`` items, name, write.
 
     Both inputs are checked before any work starts (a missing or mistyped
@@ -108,7 +108,7 @@ def top_items_job(spark: SparkSession, detections_path: str, locations_path: str
 
 
 def top_items_normalized_names(detections: DataFrame, locations: DataFrame, x: int = 10,
-                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                               max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The ranking after folding spellings that differ only in case, surrounding space or Unicode form.
 
     Exact counts come first; folding then runs once per distinct spelling and
@@ -128,7 +128,7 @@ def top_items_normalized_names(detections: DataFrame, locations: DataFrame, x: i
 
 
 def top_items_per_location_name(detections: DataFrame, locations: DataFrame, x: int = 10,
-                                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                                max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Top ``x`` items per location label, merging ids that share a name.
 
     Counts are labelled per (id, item) and then summed per (label, item); a
