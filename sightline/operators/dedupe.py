@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import ITEM, LOCATION_ID, SURVIVOR_ORDER, nulls_last_key
 
 
-def keep_first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def keep_first_per_key(df: DataFrame, key: str, order: Sequence[str], prepartition: bool = False) -> DataFrame:
     """One row per value of ``key`` (NULL being one value): the row first by ``order``.
 
     Columns of ``df`` not named in ``order`` are appended to the sort key, so
-    the kept row is the same whole row on every run.
+    the kept row is the same whole row on every run. With ``prepartition`` the
+    rows are hash-partitioned by ``key`` before aggregating (the aggregate
+    reuses that partitioning), for inputs with too few splits to spread the
+    map-side work.
     """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        # Too few input splits (e.g. one large row group) to spread the map-side
-        # work: shuffle by the key up front, which the aggregate then reuses.
+    if prepartition:
         df = df.repartition(key)
     tail = [c for c in df.columns if c != key and c not in order]
     sort_columns = [*order, *tail]
@@ -38,9 +39,19 @@ def keep_first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return kept.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
+def few_splits(scan: DataFrame) -> bool:
+    """Whether a scan has fewer input splits than the session's default parallelism.
+
+    A log stored as one large Parquet row group is read by a single task, so
+    its map-side aggregation would run on one core. Meant for plain scans
+    (possibly filtered and projected), where counting splits runs nothing.
+    """
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def dedupe_detections(detections: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
     """One whole row per ``detection_oid``; all NULL ids together count as one id."""
-    return keep_first_per_key(detections, "detection_oid", order)
+    return keep_first_per_key(detections, "detection_oid", order, few_splits(detections))
 
 
 def surviving_columns(detections: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,7 +68,8 @@ def surviving_columns(detections: DataFrame, columns: Sequence[str]) -> DataFram
         return dedupe_detections(detections).select("detection_oid", *columns)
     depth = max(SURVIVOR_ORDER.index(c) for c in wanted) + 1 if wanted else 0
     prefix = list(SURVIVOR_ORDER[:depth])
-    kept = keep_first_per_key(detections.select("detection_oid", *prefix), "detection_oid", prefix)
+    kept = keep_first_per_key(detections.select("detection_oid", *prefix), "detection_oid", prefix,
+                              few_splits(detections))
     return kept.select("detection_oid", *columns)
 
 
