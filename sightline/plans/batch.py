@@ -20,6 +20,7 @@ from sightline.operators import profiles as pf
 from sightline.operators import quality as qa
 from sightline.operators import ranking as rk
 from sightline.operators import timeseries as tsr
+from sightline.operators.coverage import filter_short_locations as filter_short
 from sightline.operators.coverage import location_coverage as coverage_of
 from sightline.operators.coverage import shortfall_report as shortfalls_of
 from sightline.plans import top_items as ti
@@ -332,3 +333,46 @@ def approx_distinct_locations_per_item(spark: SparkSession, tables_dir: str) ->
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per location."""
     return ax.approx_delay_quantiles(detections_in(spark, tables_dir))
+
+
+def scan_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detection log as read from Parquet, checked against its schema."""
+    return detections_in(spark, tables_dir)
+
+
+def scan_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location dimension as read from Parquet, checked against its schema."""
+    return locations_in(spark, tables_dir)
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three columns the ranking needs, typed and named, from every detection row."""
+    return detections_in(spark, tables_dir).select("detection_oid", LOCATION_ID, ITEM)
+
+
+def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flagship ranking as Parquet into a fresh folder, replacing it, and read it back."""
+    path = fresh_folder(spark, "ranking")
+    write_replacing(top_items_per_location(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def flag_short_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every detected location with its distinct item count and short flag."""
+    return coverage_of(ti.item_counts(detections_in(spark, tables_dir)), TOP_X)
+
+
+def filter_short_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the detected locations with fewer than ten distinct items."""
+    return filter_short(coverage_of(ti.item_counts(detections_in(spark, tables_dir)), TOP_X))
+
+
+def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's ten leading items with counts and ranks, before names are attached."""
+    top = rk.top_items(ti.item_counts(detections_in(spark, tables_dir)), TOP_X)
+    return top.select(LOCATION_ID, ITEM, "item_count", rk.RANK)
+
+
+def rank_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking pipeline with a caller-supplied score; here, distinct UTC days seen."""
+    return top_items_by_days_seen(spark, tables_dir)
