@@ -1,4 +1,4 @@
-"""Every ready-to-run query with reference SQL returns the same multiset of rows as DuckDB."""
+"""Every ready-to-run query with expected-result SQL returns the same multiset of rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ EXPECTED = all_expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_expected_sql(spark, sf001, name):
     df = getattr(batch, name)(spark, sf001)
     columns, expected = duckdb_rows(EXPECTED[name], sf001)
     assert df.columns == columns
@@ -21,7 +21,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["top_items_per_location", "shortfall_report", "idle_locations",
                                   "conflicting_detection_ids", "unknown_location_report"])
-def test_small_scale_matches_reference_sql(spark, sf0001, name):
+def test_small_scale_matches_expected_sql(spark, sf0001, name):
     df = getattr(batch, name)(spark, sf0001)
     _, expected = duckdb_rows(EXPECTED[name], sf0001)
     assert_same_rows(spark_rows(df), expected)

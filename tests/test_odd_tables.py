@@ -24,7 +24,7 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_odd_tables_match_reference_sql(spark, odd, name):
+def test_odd_tables_match_expected_sql(spark, odd, name):
     df = getattr(batch, name)(spark, odd)
     _, expected = duckdb_rows(EXPECTED[name], odd)
     assert_same_rows(spark_rows(df), expected)

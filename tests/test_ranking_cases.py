@@ -1,4 +1,4 @@
-"""The original job's own three cases and the edge cases of the ranking contract.
+"""Basic ranking cases, a Parquet round trip, and the edge cases of the ranking rules.
 
 Results are compared as multisets, so a missing deduplication (which a set
 comparison would hide) fails.

@@ -24,6 +24,10 @@ WAVES = [
 ]
 
 
+def bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
 def land(spark, landing, rows):
     spark.createDataFrame(rows, DDL).coalesce(1).write.mode("append").parquet(landing)
 
@@ -42,7 +46,6 @@ def run(spark, scratch, waves):
 def test_stream_equals_batch_after_restarts(spark, scratch):
     tables, dim = run(spark, scratch, WAVES)
     everything = spark.createDataFrame([r for wave in WAVES for r in wave], DDL)
-    bag = lambda df: Counter(tuple(r) for r in df.collect())
     assert bag(st.current_detections(spark, tables)) == bag(dedupe_detections(everything))
     assert bag(st.current_counts(spark, tables)) == bag(item_counts(everything))
     assert bag(spark.read.parquet(tables.ranking)) == bag(top_items_per_location(everything, dim, 2))
@@ -54,7 +57,6 @@ def test_stream_equals_batch_after_restarts(spark, scratch):
 def test_arrival_order_does_not_matter(spark, scratch):
     forward, _ = run(spark, scratch + "/f", WAVES)
     backward, _ = run(spark, scratch + "/b", list(reversed(WAVES)))
-    bag = lambda df: Counter(tuple(r) for r in df.collect())
     assert bag(st.current_counts(spark, forward)) == bag(st.current_counts(spark, backward))
     assert bag(spark.read.parquet(forward.alerts)) == bag(spark.read.parquet(backward.alerts))
 
