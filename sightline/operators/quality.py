@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
@@ -75,15 +75,22 @@ def duplicate_detection_report(detections: DataFrame) -> DataFrame:
 
 
 def conflicting_detection_ids(detections: DataFrame) -> DataFrame:
-    """Competing (location, item) versions of ids whose copies disagree, marking the survivor."""
+    """Competing (location, item) versions of ids whose copies disagree, marking the survivor.
+
+    Copies are first combined per (id, location, item) on the map side; the
+    window per id then sees one row per distinct version, so even an id with
+    millions of replays holds only its few versions in one task.
+    """
     pairs = detections.groupBy("detection_oid", LOCATION_ID, ITEM).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = pairs.groupBy(F.col("detection_oid").alias("__id")).agg(
-        F.count(F.lit(1)).alias("__pairs"), F.min(nulls_last_key([LOCATION_ID, ITEM])).alias("__best")
+    per_id = Window.partitionBy("detection_oid")
+    flagged = pairs.select(
+        "*",
+        F.count(F.lit(1)).over(per_id).alias("__pairs"),
+        F.min(nulls_last_key([LOCATION_ID, ITEM])).over(per_id).alias("__best"),
     ).where(F.col("__pairs") > 1)
-    joined = pairs.join(per_id, F.col("detection_oid").eqNullSafe(F.col("__id")), "inner")
     survivor = (F.col(LOCATION_ID).eqNullSafe(F.col(f"__best.{LOCATION_ID}"))
                 & F.col(ITEM).eqNullSafe(F.col(f"__best.{ITEM}")))
-    return joined.select("detection_oid", LOCATION_ID, ITEM, "copies", survivor.alias("is_survivor"))
+    return flagged.select("detection_oid", LOCATION_ID, ITEM, "copies", survivor.alias("is_survivor"))
 
 
 def unknown_location_report(deduped: DataFrame, locations: DataFrame, updates: DataFrame) -> DataFrame:
