@@ -2,19 +2,24 @@
 
 One streaming aggregation keeps, in Spark's fault-tolerant state store, the
 best copy of every detection id seen so far (the same survivor rule as the
-batch deduplication). Each micro-batch emits the ids whose best copy was
-touched; a ``foreachBatch`` sink then
+batch deduplication), together with the micro-batch in which that copy and
+the id first arrived. Each micro-batch therefore knows, per touched id,
+whether it is new, whether its best copy just improved, or whether it only
+received a replay, which changes nothing. A ``foreachBatch`` sink then
 
-1. writes those rows as partition ``batch=<id>`` of the change log,
+1. writes the ids whose best copy changed as partition ``batch=<id>`` of the
+   change log (replays write nothing),
 2. writes signed count changes per (location, item), and per (location,
-   item, UTC hour) for on-time rows: +1 for an id's new best row, -1 for the
-   best row it had before, found in earlier log partitions,
+   item, UTC hour) for on-time rows: +1 for the new best row, and -1 for the
+   previous best of an improved id, looked up in earlier log partitions only
+   when the batch holds such ids,
 3. republishes the current ranking and shortfall alerts from the counts.
 
 Every write replaces exactly the partition of its batch id, and Spark replays
-an unfinished batch with the same id and rows after a restart, so stops and
-restarts neither lose nor double any id. Current tables are reads over the
-log and change partitions (latest copy per id; summed, non-zero changes).
+an unfinished batch with the same id, rows and batch time after a restart, so
+stops and restarts neither lose nor double any id. Current tables are reads
+over the log and change partitions (latest copy per id; summed, non-zero
+changes).
 
 The state holds one row per id ever seen; for large logs run the query with
 the RocksDB state store provider.
@@ -43,7 +48,7 @@ from sightline.functions.columns import (
 )
 from sightline.operators.coverage import location_coverage
 from sightline.operators.dedupe import keep_first_per_key
-from sightline.operators.lookup import broadcast_if_small, lookup_location_names
+from sightline.operators.lookup import lookup_location_names
 from sightline.operators.ranking import RANK, top_items
 from sightline.sources.storage import write_partitions_replacing, write_replacing
 from sightline.sources.tables import DETECTIONS_SCHEMA, conform
@@ -63,9 +68,23 @@ def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: in
 
 
 def best_copies(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the best copy so far of every detection id (update mode)."""
-    best = stream.groupBy("detection_oid").agg(F.min(nulls_last_key(SURVIVOR_ORDER)).alias("__best"))
-    return best.select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER])
+    """Streaming aggregation: per touched id its best copy so far (update mode).
+
+    ``__changed`` marks ids whose best copy arrived in this micro-batch and
+    ``__seen_before`` ids that existed before it. Among identical copies the
+    earliest arrival wins, so a replay never counts as a change.
+    """
+    stamped = stream.withColumn("__batch_ts", F.current_timestamp())
+    best = F.min(F.struct(nulls_last_key(SURVIVOR_ORDER).alias("key"), F.col("__batch_ts").alias("ts")))
+    per_id = stamped.groupBy("detection_oid").agg(
+        best.alias("__best"), F.min("__batch_ts").alias("__first_ts"), F.max("__batch_ts").alias("__last_ts")
+    )
+    return per_id.select(
+        "detection_oid",
+        *[F.col(f"__best.key.{c}").alias(c) for c in SURVIVOR_ORDER],
+        (F.col("__best.ts") == F.col("__last_ts")).alias("__changed"),
+        (F.col("__first_ts") < F.col("__last_ts")).alias("__seen_before"),
+    )
 
 
 @dataclass(frozen=True)
@@ -115,15 +134,18 @@ class DetectionSink:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         tables = self.tables
-        write_partitions_replacing(updates.withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
+        changed = updates.where(F.col("__changed")).select(*DETECTION_COLUMNS, "__seen_before")
+        write_partitions_replacing(changed.withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
         log = spark.read.parquet(tables.log)
-        new = log.where(F.col(BATCH) == F.lit(batch_id)).select(*DETECTION_COLUMNS)
-        touched = broadcast_if_small(new.select(F.col("detection_oid").alias("__id")))
-        earlier = log.where(F.col(BATCH) < F.lit(batch_id)).join(
-            touched, F.col("detection_oid").eqNullSafe(F.col("__id")), "left_semi"
-        )
-        old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
-        changes = _signed(new, 1).unionByName(_signed(old, -1))
+        new = log.where(F.col(BATCH) == F.lit(batch_id))
+        changes = _signed(new.select(*DETECTION_COLUMNS), 1)
+        improved = new.where(F.col("__seen_before")).select(F.col("detection_oid").alias("__id"))
+        if not improved.isEmpty():
+            earlier = log.where(F.col(BATCH) < F.lit(batch_id)).join(
+                improved, F.col("detection_oid").eqNullSafe(F.col("__id")), "left_semi"
+            )
+            old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
+            changes = changes.unionByName(_signed(old, -1))
 
         counts = changes.groupBy(LOCATION_ID, ITEM).agg(F.sum("__sign").cast("bigint").alias("item_count"))
         write_partitions_replacing(
