@@ -29,10 +29,13 @@ from sightline.operators.ranking import (
     rank_items,
     top_k_per_group,
 )
+from sightline.plans.top_items import top_items_job, top_items_per_location
+from sightline.sources.tables import SchemaError, read_detections, read_locations
 
 __all__ = [
     "DETECTION_COLUMNS",
     "SURVIVOR_ORDER",
+    "SchemaError",
     "collapse_locations",
     "collect_top_items",
     "count_items",
@@ -45,5 +48,9 @@ __all__ = [
     "location_label",
     "lookup_location_names",
     "rank_items",
+    "read_detections",
+    "read_locations",
+    "top_items_job",
+    "top_items_per_location",
     "top_k_per_group",
 ]

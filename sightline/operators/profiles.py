@@ -169,3 +169,20 @@ def rank_change_between_weeks(deduped: DataFrame, week_a: tuple[str, str], week_
               .when(F.col("rank_b").isNotNull(), F.lit("entered"))
               .otherwise(F.lit("left")))
     return joined.withColumn("status", status)
+
+
+def location_hourly_profile(deduped: DataFrame) -> DataFrame:
+    """Per location and UTC hour of day (0-23): deduplicated detections and their share of the location's.
+
+    Shows when each camera site is busy; rows without a detection time are left out.
+    """
+    dated = deduped.where(F.col("detected_at").isNotNull())
+    hour = F.pmod(F.floor(F.unix_micros("detected_at") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    per_hour = dated.groupBy(LOCATION_ID, hour.alias("hour_of_day")).agg(F.count(F.lit(1)).alias("detections"))
+    totals = per_hour.groupBy(F.col(LOCATION_ID).alias("__location")).agg(
+        F.sum("detections").cast("bigint").alias("__total")
+    )
+    joined = per_hour.join(totals, F.col(LOCATION_ID).eqNullSafe(F.col("__location")), "inner")
+    return joined.select(
+        LOCATION_ID, "hour_of_day", "detections", (F.col("detections") / F.col("__total")).alias("share")
+    )

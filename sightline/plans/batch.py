@@ -376,3 +376,9 @@ def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking pipeline with a caller-supplied score; here, distinct UTC days seen."""
     return top_items_by_days_seen(spark, tables_dir)
+
+
+def location_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated detections per location and UTC hour of day, with each hour's share."""
+    deduped = dd.surviving_columns(detections_in(spark, tables_dir), [LOCATION_ID, ITEM, "detected_at"])
+    return pf.location_hourly_profile(deduped)

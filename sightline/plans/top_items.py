@@ -3,8 +3,8 @@
 Plan shape for the fact side: one exchange by detection id (deduplication,
 map-side combined), one by (location, item) (counting, map-side combined) and
 one by location (ranking, with a partial top-X limit before it). The location
-names are attached last, to at most X rows per location, through a size-checked
-broadcast of the collapsed dimension.
+names are attached last, to at most X rows per location, through a broadcast of
+the collapsed dimension that Spark's size thresholds allow.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from sightline.operators.ranking import RANK, top_items
 from sightline.sources.storage import fresh_folder, materialize, write_replacing
 from sightline.sources.tables import read_detections, read_locations
 
-RANKING_COLUMNS = (LOCATION_NAME, RANK, ITEM)
-
-
 def item_counts(detections: DataFrame, salts: int | None = None) -> DataFrame:
     """Deduplicated detections counted per (location id, item); salted when ``salts`` is set."""
     if salts:

@@ -75,6 +75,7 @@ SCHEMAS = {
     "location_dimension_issues": (
         "geographical_location_oid bigint, load_rows bigint, null_name boolean, shared_name boolean"
     ),
+    "location_hourly_profile": "geographical_location_oid bigint, hour_of_day int, detections bigint, share double",
     "location_name_history": (
         "geographical_location_oid bigint, change_seq bigint, geographical_location string, valid_from "
         "timestamp, valid_to timestamp, is_current boolean"
