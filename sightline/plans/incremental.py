@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import DETECTION_COLUMNS, ITEM, LOCATION_ID, LOCATION_NAME, location_label
 from sightline.operators.aggregate import count_items
 from sightline.operators.dedupe import dedupe_detections
-from sightline.operators.lookup import lookup_location_names
+from sightline.operators.lookup import broadcast_if_small, lookup_location_names
 from sightline.operators.ranking import RANK, top_items
 from sightline.sources.storage import materialize, write_partitions_replacing, write_replacing
 
 DELIVERY = "delivery"
+# Deliveries with at most this many ids are matched against the stored table by broadcast.
+DEFAULT_MAX_BROADCAST_IDS = 5_000_000
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,22 +40,28 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFrame, delivery_id: str) -> DataFrame:
+def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFrame, delivery_id: str,
+                         max_broadcast_ids: int = DEFAULT_MAX_BROADCAST_IDS) -> DataFrame:
     """Insert-only merge of a delivery into the stored deduplicated detections.
 
-    The delivery is deduplicated with the usual survivor order; only ids the
-    table does not hold yet are inserted, so stored rows are never replaced,
-    not even by conflicting later copies. Returns the stored table.
+    The delivery is deduplicated with the usual survivor order and staged;
+    only ids the table does not hold yet are inserted, so stored rows are
+    never replaced, not even by conflicting later copies. When the staged
+    delivery has at most ``max_broadcast_ids`` ids (a checked count), they are
+    broadcast to pick the stored ids that collide with them, so the stored
+    table is scanned but never shuffled; larger deliveries use a shuffled
+    anti-join. Returns the stored table.
     """
-    best = dedupe_detections(delivery.select(*DETECTION_COLUMNS))
+    best = materialize(dedupe_detections(delivery.select(*DETECTION_COLUMNS)), spark, f"delivery-{delivery_id}")
     stored = _read_if_present(spark, table_path)
     if stored is not None:
         stored_ids = stored.where(F.col(DELIVERY) != F.lit(delivery_id)).select(
             F.col("detection_oid").alias("__stored_id")
         )
-        best = best.join(stored_ids, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
-    staged = materialize(best, spark, f"delivery-{delivery_id}")
-    write_partitions_replacing(staged.withColumn(DELIVERY, F.lit(delivery_id)), table_path, [DELIVERY])
+        delivery_ids = broadcast_if_small(best.select(F.col("detection_oid").alias("__id")), max_broadcast_ids)
+        colliding = stored_ids.join(delivery_ids, F.col("__stored_id").eqNullSafe(F.col("__id")), "left_semi")
+        best = best.join(colliding, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
+    write_partitions_replacing(best.withColumn(DELIVERY, F.lit(delivery_id)), table_path, [DELIVERY])
     return stored_detections(spark, table_path)
 
 
