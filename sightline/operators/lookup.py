@@ -29,7 +29,7 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, value_cols: list[str
     """For each ``key`` the values on its row with the largest ``order_col``.
 
     Rows equal in ``order_col`` must be copies. Values are kept even when NULL.
-    This is a hash-combined ``max`` over a struct, so repeated keys cost one
+    This is a map-side combined ``max`` over a struct, so repeated keys cost one
     row per map task in the shuffle.
     """
     latest = F.max(F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in value_cols]))

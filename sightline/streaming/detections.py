@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,17 +147,24 @@ class DetectionSink:
             )
             old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
             changes = changes.unionByName(_signed(old, -1))
-
-        counts = changes.groupBy(LOCATION_ID, ITEM).agg(F.sum("__sign").cast("bigint").alias("item_count"))
-        write_partitions_replacing(
-            counts.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)), tables.count_changes, [BATCH]
-        )
-        hourly = _on_time(changes).groupBy(LOCATION_ID, ITEM, utc_hour("detected_at").alias("window_start")).agg(
-            F.sum("__sign").cast("bigint").alias("item_count")
-        )
-        write_partitions_replacing(
-            hourly.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)), tables.hourly_changes, [BATCH]
-        )
+        # Both change tables derive from the same signed rows; keep them for the
+        # batch instead of scanning the log twice (lost blocks are recomputed).
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = changes.groupBy(LOCATION_ID, ITEM).agg(F.sum("__sign").cast("bigint").alias("item_count"))
+            write_partitions_replacing(
+                counts.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)),
+                tables.count_changes, [BATCH],
+            )
+            hourly = _on_time(changes).groupBy(
+                LOCATION_ID, ITEM, utc_hour("detected_at").alias("window_start")
+            ).agg(F.sum("__sign").cast("bigint").alias("item_count"))
+            write_partitions_replacing(
+                hourly.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)),
+                tables.hourly_changes, [BATCH],
+            )
+        finally:
+            changes.unpersist()
         current = current_counts(spark, tables)
         write_replacing(ranking_from_counts(current, self.locations, self.x), tables.ranking)
         write_replacing(alerts_from_counts(current, self.locations, self.x), tables.alerts)
