@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,8 +94,34 @@ def read_detections(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
-    """The location dimension, validated; ``load_seq`` is NULL when absent."""
-    return conform(spark.read.parquet(path), LOCATIONS_SCHEMA, "locations")
+    """The location dimension, validated.
+
+    Without a ``load_seq`` column the load order is the file order: files by
+    path, then rows by their position in the file, so a later row for an id
+    replaces an earlier one just as a later load would.
+    """
+    raw = spark.read.parquet(path)
+    if "load_seq" in raw.columns:
+        return conform(raw, LOCATIONS_SCHEMA, "locations")
+    return conform(with_file_order(raw, "load_seq"), LOCATIONS_SCHEMA, "locations")
+
+
+def with_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Add a 64-bit column ``name`` that grows with (file path, row position in file).
+
+    Files are numbered by sorting their distinct paths (one row per file, a
+    small table that is broadcast); the number goes to the high bits and the
+    row index within the file to the low 40 bits.
+    """
+    located = df.select("*", F.col("_metadata.file_path").alias("__file"),
+                        F.col("_metadata.row_index").alias("__row"))
+    files = located.select("__file").distinct()
+    numbered = files.select(
+        "__file", (F.row_number().over(Window.orderBy("__file")) - 1).cast("long").alias("__file_number")
+    )
+    joined = located.join(F.broadcast(numbered), on="__file")
+    order = F.shiftleft(F.col("__file_number"), 40) + F.col("__row")
+    return joined.select(*df.columns, order.alias(name))
 
 
 def read_location_updates(spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_job_writes_nothing_when_an_input_is_broken(spark, scratch):
     assert not os.path.exists(f"{scratch}/out")
 
 
-def test_locations_without_load_order_are_rejected_only_when_needed(spark, scratch):
+def test_location_ids_are_widened(spark, scratch):
     locs = write(spark, f"{scratch}/l", "geographical_location_oid int, geographical_location string", [(1, "P")])
     assert read_locations(spark, locs).dtypes[0] == ("geographical_location_oid", "bigint")
 
@@ -95,3 +95,17 @@ def test_job_output_matches_flagship_at_scale(spark, sf0001, scratch):
     report = batch.shortfall_report(spark, sf0001)
     assert Counter(tuple(r) for r in result.shortfalls.collect()) == Counter(tuple(r) for r in report.collect())
     assert result.ranking.where(F.col("item_rank") > 10).count() == 0
+
+
+def test_locations_without_load_seq_use_file_order(spark, scratch):
+    from sightline.operators.lookup import collapse_locations
+
+    folder = f"{scratch}/locations"
+    ddl = "geographical_location_oid bigint, geographical_location string"
+    spark.createDataFrame([(1, "A"), (1, "Z"), (2, "B")], ddl).coalesce(1).write.parquet(f"{folder}/part=0")
+    spark.createDataFrame([(1, "M"), (3, "C")], ddl).coalesce(1).write.parquet(f"{folder}/part=1")
+    collapsed = collapse_locations(read_locations(spark, folder))
+    assert {r[0]: r[1] for r in collapsed.collect()} == {1: "M", 2: "B", 3: "C"}
+    single = f"{scratch}/single"
+    spark.createDataFrame([(1, "A"), (1, "Z"), (1, "M")], ddl).coalesce(1).write.parquet(single)
+    assert collapse_locations(read_locations(spark, single)).first()[1] == "M"
