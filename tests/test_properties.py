@@ -69,8 +69,10 @@ def test_ranking_equals_brute_force(spark, log, x, seed, salts):
     expected = brute_ranking(log, names, x)
     plain = top_items_per_location(frame(spark, log, seed), dim, x)
     salted = top_items_per_location(frame(spark, log, seed + 1), dim, x, salts=salts)
+    replayed = top_items_per_location(frame(spark, log + log, seed + 2), dim, x)
     assert Counter(tuple(r) for r in plain.collect()) == expected
     assert Counter(tuple(r) for r in salted.collect()) == expected
+    assert Counter(tuple(r) for r in replayed.collect()) == expected
 
 
 @SETTINGS
