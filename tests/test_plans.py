@@ -44,3 +44,24 @@ def test_large_x_cuts_within_buckets_before_the_final_ranking(spark, sf001):
 def test_salted_count_spreads_by_a_hash_of_the_id(spark, sf001):
     text = formatted(batch.count_items_salted(spark, sf001))
     assert "pmod(xxhash64(detection_oid" in text
+
+
+def test_many_split_inputs_combine_copies_before_the_shuffle(spark, sf0001, scratch):
+    from sightline.plans.top_items import top_items_per_location
+    from sightline.sources.tables import read_detections, read_locations
+
+    spread = f"{scratch}/detections"
+    parallelism = spark.sparkContext.defaultParallelism
+    read_detections(spark, f"{sf0001}/detections.parquet").repartition(2 * parallelism).write.parquet(spread)
+    ranking = top_items_per_location(read_detections(spark, spread),
+                                     read_locations(spark, f"{sf0001}/locations.parquet"), 10)
+    text = formatted(ranking)
+    # Copies of one id meet a partial aggregate in every scan task before the exchange by id.
+    assert "partial_min" in text
+    assert "REPARTITION_BY_COL" not in text
+
+
+def test_single_split_inputs_shuffle_by_id_once(spark, sf001):
+    text = formatted(batch.top_items_per_location(spark, sf001))
+    assert "REPARTITION_BY_COL" in text
+    assert text.count("hashpartitioning(detection_oid") == 1
