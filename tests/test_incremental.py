@@ -68,3 +68,15 @@ def test_stored_table_is_partitioned_by_delivery(spark, scratch):
     inc.merge_new_detections(spark, table, log(spark, DELIVERY), "d1")
     per_delivery = spark.read.parquet(table).groupBy("delivery").agg(F.count(F.lit(1)).alias("n"))
     assert dict(per_delivery.collect()) == {"initial": 3, "d1": 2}
+
+
+def test_merge_rerun_after_a_stopped_attempt_keeps_each_id_once(spark, scratch):
+    table = f"{scratch}/stored"
+    inc.merge_new_detections(spark, table, log(spark, STORED), "initial")
+    # Leftover of an attempt that stopped while writing delivery d1: a partial, wrong partition.
+    partial = log(spark, [(3, 2, "z", T1, T1, 0.5), (2, 1, "b", T0, T0, 0.5)])
+    partial.write.mode("append").parquet(f"{table}/delivery=d1")
+    merged = inc.merge_new_detections(spark, table, log(spark, DELIVERY), "d1")
+    ids = Counter(r["detection_oid"] for r in merged.collect())
+    assert ids == Counter({1: 1, 2: 1, None: 1, 3: 1, 4: 1})
+    assert merged.where(F.col("detection_oid") == 3).first()["item_name"] == "y"
