@@ -3,6 +3,7 @@
     python -m sightline job --detections D --locations L --output OUT [--x 10]
                             [--shortfalls REPORT] [--salts N]
     python -m sightline query NAME --tables DIR --output OUT
+    python -m sightline plan NAME --tables DIR
 
 (or ``spark-submit sightline/__main__.py ...`` with the package on the Python path).
 
@@ -10,7 +11,7 @@
 ranking to OUT replacing earlier output, writes the shortfall report to
 REPORT when given, and prints one line per short location. ``query`` runs a
 function of :mod:`sightline.plans.batch` over a folder of tables and writes
-its result to OUT as Parquet.
+its result to OUT as Parquet; ``plan`` prints that query's formatted physical plan.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("name")
     query.add_argument("--tables", required=True)
     query.add_argument("--output", required=True)
+    plan = commands.add_parser("plan", help="print the physical plan of a ready-made query")
+    plan.add_argument("name")
+    plan.add_argument("--tables", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"sightline-{args.command}").getOrCreate()
@@ -54,6 +58,9 @@ def main(argv: list[str] | None = None) -> int:
     function = getattr(batch, args.name, None)
     if function is None or args.name.startswith("_"):
         parser.error(f"unknown query {args.name}")
+    if args.command == "plan":
+        function(spark, args.tables).explain("formatted")
+        return 0
     write_replacing(function(spark, args.tables), args.output)
     return 0
 
