@@ -49,6 +49,16 @@ def few_splits(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
+def spread_by_key(scan: DataFrame, key: str) -> DataFrame:
+    """``scan`` hash-partitioned by ``key`` when it has too few splits, else unchanged.
+
+    Aggregations grouped by ``key`` (or by columns that include it) reuse that
+    partitioning, so a small single-split input costs one shuffle, spread over
+    all cores. Larger inputs keep their map-side combining before the shuffle.
+    """
+    return scan.repartition(key) if few_splits(scan) else scan
+
+
 def dedupe_detections(detections: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
     """One whole row per ``detection_oid``; all NULL ids together count as one id."""
     return keep_first_per_key(detections, "detection_oid", order, few_splits(detections))
