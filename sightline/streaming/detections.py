@@ -9,17 +9,20 @@ received a replay, which changes nothing. A ``foreachBatch`` sink then
 
 1. writes the ids whose best copy changed as partition ``batch=<id>`` of the
    change log (replays write nothing),
-2. writes signed count changes per (location, item), and per (location,
-   item, UTC hour) for on-time rows: +1 for the new best row, and -1 for the
-   previous best of an improved id, looked up in earlier log partitions only
-   when the batch holds such ids,
+2. applies signed changes to the counts per (location, item), and per
+   (location, item, UTC hour) for on-time rows: +1 for the new best row, and
+   -1 for the previous best of an improved id, looked up in earlier log
+   partitions only when the batch holds such ids,
 3. republishes the current ranking and shortfall alerts from the counts.
 
-Every write replaces exactly the partition of its batch id, and Spark replays
-an unfinished batch with the same id, rows and batch time after a restart, so
-stops and restarts neither lose nor double any id. Current tables are reads
-over the log and change partitions (latest copy per id; summed, non-zero
-changes).
+Counts live in two snapshot slots: batch ``b`` reads slot ``(b - 1) % 2``,
+adds its changes and overwrites slot ``b % 2``, so a batch costs as much as
+the current counts, not their history. Every write replaces exactly what its
+batch id owns (a log partition or a slot), and Spark replays an unfinished
+batch with the same id, rows and batch time after a restart, so stops and
+restarts neither lose nor double any id. Readers take the slot with the
+larger batch id; while one slot is rewritten the other still holds the
+previous batch's complete counts.
 
 The state holds one row per id ever seen; for large logs run the query with
 the RocksDB state store provider.
@@ -30,6 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +59,7 @@ from sightline.sources.storage import write_partitions_replacing, write_replacin
 from sightline.sources.tables import DETECTIONS_SCHEMA, conform
 
 BATCH = "batch"
+SLOT = "slot"
 ON_TIME_SECONDS = 2 * 3600.0
 
 DETECTIONS_STRUCT = T.StructType([T.StructField(f.name, f.target, True) for f in DETECTIONS_SCHEMA])
@@ -99,12 +104,12 @@ class DetectionTables:
         return f"{self.root}/detections_log"
 
     @property
-    def count_changes(self) -> str:
-        return f"{self.root}/count_changes"
+    def counts(self) -> str:
+        return f"{self.root}/counts"
 
     @property
-    def hourly_changes(self) -> str:
-        return f"{self.root}/hourly_changes"
+    def hourly_counts(self) -> str:
+        return f"{self.root}/hourly_counts"
 
     @property
     def ranking(self) -> str:
@@ -147,27 +152,39 @@ class DetectionSink:
             )
             old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
             changes = changes.unionByName(_signed(old, -1))
-        # Both change tables derive from the same signed rows; keep them for the
-        # batch instead of scanning the log twice (lost blocks are recomputed).
+        # Both snapshots derive from the same signed rows; keep them for the batch
+        # instead of scanning the log twice (lost blocks are recomputed).
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = changes.groupBy(LOCATION_ID, ITEM).agg(F.sum("__sign").cast("bigint").alias("item_count"))
-            write_partitions_replacing(
-                counts.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)),
-                tables.count_changes, [BATCH],
-            )
-            hourly = _on_time(changes).groupBy(
-                LOCATION_ID, ITEM, utc_hour("detected_at").alias("window_start")
-            ).agg(F.sum("__sign").cast("bigint").alias("item_count"))
-            write_partitions_replacing(
-                hourly.where(F.col("item_count") != 0).withColumn(BATCH, F.lit(batch_id)),
-                tables.hourly_changes, [BATCH],
-            )
+            counts = _advance(spark, tables.counts, changes, [LOCATION_ID, ITEM], batch_id)
+            _advance(spark, tables.hourly_counts,
+                     _on_time(changes).withColumn("window_start", utc_hour("detected_at")),
+                     [LOCATION_ID, ITEM, "window_start"], batch_id)
         finally:
             changes.unpersist()
-        current = current_counts(spark, tables)
-        write_replacing(ranking_from_counts(current, self.locations, self.x), tables.ranking)
-        write_replacing(alerts_from_counts(current, self.locations, self.x), tables.alerts)
+        write_replacing(ranking_from_counts(counts, self.locations, self.x), tables.ranking)
+        write_replacing(alerts_from_counts(counts, self.locations, self.x), tables.alerts)
+
+
+def _slot(root: str, batch_id: int) -> str:
+    return f"{root}/{SLOT}={batch_id % 2}"
+
+
+def _advance(spark: SparkSession, root: str, changes: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Write the counts after ``batch_id`` into its slot and return them read back."""
+    delta = changes.groupBy(*keys).agg(F.sum("__sign").cast("bigint").alias("item_count"))
+    if batch_id > 0:
+        try:
+            previous = spark.read.parquet(_slot(root, batch_id - 1)).select(*keys, "item_count")
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+        else:
+            delta = delta.unionByName(previous)
+    summed = delta.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
+    current = summed.where(F.col("item_count") > 0).withColumn(BATCH, F.lit(batch_id))
+    write_replacing(current, _slot(root, batch_id))
+    return spark.read.parquet(_slot(root, batch_id)).select(*keys, "item_count")
 
 
 def start_detection_stream(stream: DataFrame, tables: DetectionTables, locations: DataFrame,
@@ -186,19 +203,20 @@ def current_detections(spark: SparkSession, tables: DetectionTables) -> DataFram
     return keep_first_per_key(log, "detection_oid", list(SURVIVOR_ORDER))
 
 
-def _summed(changes: DataFrame, keys: list[str]) -> DataFrame:
-    summed = changes.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
-    return summed.where(F.col("item_count") > 0)
+def _latest_slot(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    slots = spark.read.parquet(root)
+    latest = slots.agg(F.max(BATCH)).scalar()
+    return slots.where(F.col(BATCH) == latest).select(*keys, "item_count")
 
 
 def current_counts(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     """Per-(location, item) counts of the deduplicated table."""
-    return _summed(spark.read.parquet(tables.count_changes), [LOCATION_ID, ITEM])
+    return _latest_slot(spark, tables.counts, [LOCATION_ID, ITEM])
 
 
 def current_hourly_counts(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     """Per-(location, item, UTC hour) counts of on-time deduplicated rows."""
-    return _summed(spark.read.parquet(tables.hourly_changes), [LOCATION_ID, ITEM, "window_start"])
+    return _latest_slot(spark, tables.hourly_counts, [LOCATION_ID, ITEM, "window_start"])
 
 
 def ranking_from_counts(counts: DataFrame, locations: DataFrame, x: int = 10) -> DataFrame:

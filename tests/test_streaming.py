@@ -69,3 +69,20 @@ def test_late_rows_are_written_once_across_restarts(spark, scratch):
         st.start_late_quarantine(stream, sink, checkpoint).awaitTermination()
     got = Counter((r["detection_oid"], r["delay_seconds"]) for r in spark.read.parquet(sink).collect())
     assert got == Counter({(3, 3 * 3600.0): 1, (None, None): 1})
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    tables = st.DetectionTables(f"{scratch}/tables")
+    dim = spark.createDataFrame([(1, "P", 0)], LOC_DDL)
+    sink = st.DetectionSink(tables, dim, x=2)
+    ddl = DDL + ", __changed boolean, __seen_before boolean"
+    first = spark.createDataFrame([(1, 1, "b", T, T, 0.5, True, False), (2, 1, "b", T, T, 0.5, True, False)], ddl)
+    # id 1 improves to item "a"; id 2 only received a replay; id 3 is new.
+    second = spark.createDataFrame([(1, 1, "a", T, T + H, 0.5, True, True), (2, 1, "b", T, T, 0.5, False, True),
+                                    (3, 1, "c", T, T, 0.5, True, False)], ddl)
+    sink(first, 0)
+    sink(second, 1)
+    once = bag(st.current_counts(spark, tables))
+    sink(second, 1)
+    assert bag(st.current_counts(spark, tables)) == once == Counter({(1, "a", 1): 1, (1, "b", 1): 1, (1, "c", 1): 1})
+    assert bag(spark.read.parquet(tables.ranking)) == Counter({("P", 1, "a"): 1, ("P", 2, "b"): 1})
