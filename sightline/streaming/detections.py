@@ -246,3 +246,27 @@ def start_late_quarantine(stream: DataFrame, path: str, checkpoint_path: str,
               .option("path", path).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+COMPACTED_BATCH = -1
+
+
+def compact_tables(spark: SparkSession, source: DetectionTables, target: DetectionTables) -> DetectionTables:
+    """Copy a stopped stream's tables into ``target`` with the change log reduced to one row per id.
+
+    The reduced log is stored as batch ``-1``, an id no micro-batch uses, so
+    look-ups of earlier versions still find every id while later batches, and
+    a replay of the last one, write their own partitions beside it. Both count
+    slots are copied as they are. Restart the stream with ``target`` and the
+    same checkpoint; ``source`` is left untouched.
+    """
+    log = spark.read.parquet(source.log).select(*DETECTION_COLUMNS)
+    current = keep_first_per_key(log, "detection_oid", list(SURVIVOR_ORDER))
+    compacted = current.select("*", F.lit(True).alias("__seen_before"), F.lit(COMPACTED_BATCH).alias(BATCH))
+    write_partitions_replacing(compacted, target.log, [BATCH])
+    for folder in ("counts", "hourly_counts"):
+        slots = spark.read.parquet(getattr(source, folder))
+        slots.write.mode("overwrite").partitionBy(SLOT).parquet(getattr(target, folder))
+    for folder in ("ranking", "alerts"):
+        write_replacing(spark.read.parquet(getattr(source, folder)), getattr(target, folder))
+    return target

@@ -86,3 +86,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     sink(second, 1)
     assert bag(st.current_counts(spark, tables)) == once == Counter({(1, "a", 1): 1, (1, "b", 1): 1, (1, "c", 1): 1})
     assert bag(spark.read.parquet(tables.ranking)) == Counter({("P", 1, "a"): 1, ("P", 2, "b"): 1})
+
+
+def test_compacted_tables_continue_the_stream(spark, scratch):
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    dim = spark.createDataFrame([(1, "P", 0), (2, "Q", 0)], LOC_DDL)
+    tables = st.DetectionTables(f"{scratch}/tables")
+    for rows in WAVES[:2]:
+        land(spark, landing, rows)
+        st.start_detection_stream(st.detection_stream(spark, landing, 1), tables, dim, checkpoint, x=2).awaitTermination()
+    compacted = st.compact_tables(spark, tables, st.DetectionTables(f"{scratch}/compacted"))
+    assert spark.read.parquet(compacted.log).count() == st.current_detections(spark, tables).count()
+    # After compaction id 2 improves (location 0 sorts first), so its old version must be found in the compacted log.
+    later = WAVES[2] + [(2, 0, "a", T, T + 2 * H, 0.5)]
+    land(spark, landing, later)
+    st.start_detection_stream(st.detection_stream(spark, landing, 1), compacted, dim, checkpoint, x=2).awaitTermination()
+    everything = spark.createDataFrame([r for wave in WAVES[:2] for r in wave] + later, DDL)
+    assert bag(st.current_detections(spark, compacted)) == bag(dedupe_detections(everything))
+    assert bag(st.current_counts(spark, compacted)) == bag(item_counts(everything))
