@@ -25,7 +25,9 @@ larger batch id; while one slot is rewritten the other still holds the
 previous batch's complete counts.
 
 The state holds one row per id ever seen; for large logs run the query with
-the RocksDB state store provider.
+the RocksDB state store provider. The change log grows with every improved
+or new id; :func:`compact_tables` reduces it to one row per id while the
+stream is stopped.
 """
 
 from __future__ import annotations
