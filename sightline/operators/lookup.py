@@ -69,6 +69,9 @@ def lookup_location_names(rows: DataFrame, locations: DataFrame,
     A many-to-one left lookup: every input row is kept exactly once. NULL ids
     never match, so they come back with ``is_known`` false.
     """
+    clashing = sorted({LOCATION_NAME, "is_known"} & set(rows.columns))
+    if clashing:
+        raise ValueError(f"rows already have column(s) {clashing}; drop or rename them before the lookup")
     names = location_names(locations, max_broadcast_rows)
     joined = rows.join(names, on=LOCATION_ID, how="left")
     return joined.withColumn("is_known", F.coalesce(F.col("is_known"), F.lit(False)))

@@ -141,3 +141,11 @@ def test_counts_sum_to_surviving_ids(spark):
     dets = detections(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (None, 1, "a"), (None, 3, "c")])
     counts = count_items(surviving_columns(dets, ["geographical_location_oid", "item_name"]))
     assert counts.agg(F.sum("item_count")).first()[0] == 3
+
+
+def test_lookup_refuses_rows_that_already_carry_names(spark):
+    from sightline.operators.lookup import lookup_location_names
+
+    rows = spark.createDataFrame([(1, "P")], "geographical_location_oid bigint, geographical_location string")
+    with pytest.raises(ValueError, match="geographical_location"):
+        lookup_location_names(rows, locations(spark, [(1, "P")]))
