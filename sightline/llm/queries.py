@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.credentials import find_secrets, secret_digest
+from sightline.llm.decontamination import contained_items
 from sightline.llm.mixing import mix_report
+from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards
 from sightline.llm.token_files import read_documents, write_token_files
+from sightline.llm.toxicity import ToxicityModel, fit_sample, toxicity
 from sightline.llm.vectors import nearest
 from sightline.sources.storage import fresh_folder
 
@@ -62,3 +65,32 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "tokens")
     write_token_files(table(spark, folder, "documents"), out, tokenizer_file())
     return read_documents(spark, out)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Documents whose labels are kept for testing: a fifth of them, by the checksum of their id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model fitted to labelled documents that are not held out."""
+    labels = table(spark, folder, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return fit_sample(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, and whether its label was held out of the training."""
+    scored = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        toxicity("text", toxicity_model(spark, folder)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
