@@ -16,6 +16,8 @@ from sightline.llm.decontamination import contained_items
 from sightline.llm.mixing import mix_report
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards
+from sightline.llm.privacy import find_personal_data, personal_digest
+from sightline.llm.repeats import without_repeats
 from sightline.llm.token_files import read_documents, write_token_files
 from sightline.llm.toxicity import ToxicityModel, fit_sample, toxicity
 from sightline.llm.vectors import nearest
@@ -94,3 +96,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts, a checksum of what has a known shape, and all spans."""
+    return personal_digest(find_personal_data(table(spark, folder, "documents")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occurred earlier."""
+    return without_repeats(table(spark, folder, "documents")).drop("kept")

@@ -8,7 +8,7 @@ whole sequence, and a text without words has none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,9 @@ SLICE_BYTES = 1 << 21
 
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 64, 256, dtype=np.uint64)[_LOWER]
+#: Hash values of single bytes, and the same with A to Z as lower case.
+EXACT_VALUES = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 64, 256, dtype=np.uint64)
+_BYTE_VALUES = EXACT_VALUES[_LOWER]
 _PLACES = np.random.Generator(np.random.PCG64(6)).integers(0, 1 << 63, SHINGLE_WORDS + 1, dtype=np.uint64) * 2 + 1
 _BASE = 0xD1342543DE82EF93
 _powers: dict[str, np.ndarray] = {}
@@ -42,6 +44,14 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
+def rolling(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes of ``data`` from each start to each stop."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * _power("up", _BASE, max(1, len(data)))[:len(data)], out=sums[1:])
+    down = _power("down", pow(_BASE, -1, 2**64), len(data) + 1)
+    return lambda starts, stops: mixed((sums[stops] - sums[starts]) * down[starts])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: their hashes, their places, and where each text's words begin.
@@ -84,11 +94,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     begins[split] = True
     ends[split] = True
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", _BASE, max(1, len(data)))[:len(data)], out=sums[1:])
-    down = _power("down", pow(_BASE, -1, 2**64), len(data) + 1)
-    hashes = mixed((sums[stops] - sums[starts]) * down[starts])
-    return Words(hashes, starts, stops, np.searchsorted(starts, offsets), data)
+    return Words(rolling(data)(starts, stops), starts, stops, np.searchsorted(starts, offsets), data)
 
 
 def shingles(found: Words) -> tuple[np.ndarray, np.ndarray]:
