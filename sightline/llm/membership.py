@@ -8,8 +8,10 @@ key; keys that only look like one must be sorted out by a join afterwards.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 #: 2 to this power bits: two megabytes.
 FILTER_BITS = 24
@@ -31,3 +33,12 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each unsigned 64-bit hash, whether the filter has its bit."""
     place = hashes >> np.uint64(64 - FILTER_BITS)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def is_in(bits: np.ndarray, hashes: Column) -> Column:
+    """For each hash in a long column, whether the filter has its bit."""
+    @F.pandas_udf(BooleanType())
+    def check(batch: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(bits, batch.to_numpy(np.int64).view(np.uint64)))
+
+    return check(hashes)

@@ -17,7 +17,7 @@ match are left out first:
   an anchor and form a stretch. Only stretches whose anchor occurs twice matter.
 * A stretch that is equal to an earlier one is removed as a whole.
 * The remaining stretches, where a repeated passage begins or ends, are cut into
-  pieces whose strings share 85 bytes. Pieces with the same shared bytes go to one
+  pieces whose strings share 69 bytes. Pieces with the same shared bytes go to one
   task, which builds a suffix array of their strings.
 """
 
@@ -31,14 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.membership import bit_filter, may_contain
+from sightline.llm.membership import bit_filter, is_in, may_contain
 from sightline.llm.shingles import EXACT_VALUES, mixed, rolling, slices
 from sightline.sources.storage import materialize
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
 #: Strings of a stretch that go into one piece.
-PIECE_STRINGS = 16
+PIECE_STRINGS = 32
 #: Pieces that enter one suffix array, unless more of them share their bytes.
 ARRAY_PIECES = 4000
 
@@ -72,7 +72,7 @@ class Stretches:
         begins = np.flatnonzero(new)
         self.first, self.last = strings[begins], strings[np.append(begins[1:], len(strings)) - 1]
         self.at = at[self.first]
-        self.anchors = grams[self.at]
+        self.anchors = mixed(grams[self.at])
         self.contents = self.hash_of(self.first, self.last + MATCH_BYTES)
         self.text = np.searchsorted(offsets, self.first, side="right") - 1
 
@@ -102,11 +102,24 @@ def _stretches(repeated: np.ndarray) -> object:
     return emit
 
 
-def _pieces(open_: np.ndarray) -> object:
-    """Cut the stretches with the wanted contents into pieces, counted from their anchors."""
+def _place_keys(contents: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mixed(contents ^ mixed(doc_ids.astype(np.int64).view(np.uint64) + (starts.astype(np.uint64) << np.uint64(32))))
+
+
+def _first_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, doc_ids, starts = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        keys = _place_keys(contents.view(np.uint64), doc_ids, starts)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["place"])
+
+
+def _pieces(anchors: np.ndarray, places: np.ndarray) -> object:
+    """Cut the stretches at the wanted places into pieces, counted from their anchors."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets, found in _each(batches):
-            keep = np.flatnonzero(may_contain(open_, found.contents))
+            doc_ids = rows.column(0).to_numpy(zero_copy_only=False)[found.text]
+            wanted = may_contain(places, _place_keys(found.contents, doc_ids, found.first - offsets[found.text]))
+            keep = np.flatnonzero(wanted & may_contain(anchors, found.anchors))
             nearest, farthest = ((found.at - x)[keep] // PIECE_STRINGS for x in (found.last, found.first))
             counts = farthest - nearest + 1
             of = np.repeat(keep, counts)
@@ -199,7 +212,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     copies = (stretches.join(contents.where("n > 1").select("content", "first"), "content")
               .where(F.struct("doc_id", "version", "start") > F.col("first")).select("doc_id", "version", "start", "stop"))
     several = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    pieces = rows.mapInArrow(_pieces(bit_filter(contents.join(several, "anchor"), "content")),
+    places = contents.join(several, "anchor").select("content", "first.doc_id", "first.start").mapInArrow(_first_places, "place long")
+    pieces = rows.mapInArrow(_pieces(bit_filter(several, "anchor"), bit_filter(places, "place")),
                              f"shared long, {place}, piece binary")
     partly = pieces.repartition("shared").sortWithinPartitions("shared").mapInArrow(_match_pieces, f"{place}, stop int")
     return copies.unionByName(partly)
@@ -235,8 +249,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     begin or end inside a character, so ``kept`` is binary. See ``repeated_passages``
     for null ids, null texts and repeated rows.
     """
-    spans = repeated_passages(docs, key, text).groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = materialize(repeated_passages(docs, key, text).groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("start", "stop")).alias("spans")), docs.sparkSession, "repeats")
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), text_version(text).alias("version"))
-    return rows.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    # Only documents that may have such passages are dealt out anew to meet them.
+    marked = F.xxhash64("doc_id", "version")
+    affected = is_in(bit_filter(spans.select(marked.alias("hash")), "hash"), marked)
+    cut = rows.where(affected).join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    whole = rows.where(~affected).select("doc_id", "text", F.lit(None).cast(cut.schema["spans"].dataType).alias("spans"))
+    return cut.unionByName(whole).mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-#: Bytes of text that are hashed in one go, unless a single text is longer.
-SLICE_BYTES = 1 << 21
+#: Bytes of text that are hashed in one go, unless a single text is longer. The arrays this takes fit a core's cache.
+SLICE_BYTES = 1 << 18
 
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
