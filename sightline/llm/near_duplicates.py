@@ -9,8 +9,8 @@ that either has. To find the links without comparing all documents:
   that is longer by n - 1 shingles must share n. Each document takes the length at
   which its estimated candidates cost least, and a pair is compared only if it
   shares as many prefix shingles as the shorter of its two prefixes asks for.
-* Documents that share a prefix shingle are first compared with one leader, which
-  joins large groups of copies without pairing up their members. Only documents
+* Documents are first compared with the one leader that most of their common prefix
+  shingles name, which joins large groups of copies without pairing up their members. Only documents
   that are still in different groups are then paired up and compared.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.components import connected_components
@@ -85,7 +85,8 @@ def prefix_lengths(frequency: np.ndarray, sizes: np.ndarray, starts: np.ndarray)
     return shortest + shared - 1, shared
 
 
-def _prefixes(levels: np.ndarray, nodes: np.ndarray) -> object:
+def _prefixes(levels: np.ndarray, nodes: np.ndarray, common: np.ndarray | None) -> object:
+    """Emit the prefixes of the chosen documents: all shingles, or those in ``common`` and with their document."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, hashes, bounds in _sets(batch):
@@ -98,6 +99,11 @@ def _prefixes(levels: np.ndarray, nodes: np.ndarray) -> object:
                 place = np.arange(len(hashes)) - bounds[:-1][text]
                 keep = (place < length[text]) & chosen[text]
                 text, tokens = text[keep], hashes[order][keep]
+                if common is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64))], ["token"])
+                    continue
+                found = may_contain(common, tokens)
+                text, tokens = text[found], tokens[found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(tokens.view(np.int64)), pa.array(ids[text]), pa.array(sizes[text].astype(np.int32)),
                      pa.array(shared[text].astype(np.int32))], ["token", "node", "size", "shared"])
@@ -126,8 +132,12 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return bit_filter(nodes.mapInArrow(spread, "hash long"), "hash")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough. Sets are made for documents in pairs only."""
+    spark = docs.sparkSession
+    pairs = materialize(pairs, spark, "pairs")
+    nodes = _node_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    sets = materialize(docs.mapInArrow(_full_sets(nodes), "node long, set array<long>"), spark, "full-sets")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
@@ -157,23 +167,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sizes = summary.where("doc_id is not null").drop("counter", "times")
     same = ["n_shingles", "sum_a", "sum_b"]
     first = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
+    nodes = _node_filter(first.select("node"))
+    common = known.mapInArrow(_prefixes(levels, nodes, None), "token long").groupBy("token").agg(
+        F.count("*").alias("n")).where("n > 1")
     prefixes = materialize(known.mapInArrow(
-        _prefixes(levels, _node_filter(first.select("node"))), "token long, node long, size int, shared int"), spark, "prefixes")
-    common = prefixes.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
-        .where("least <> most").select("token")
-    prefixes = materialize(prefixes.join(common, "token"), spark, "shared-prefixes")
-    sets = materialize(known.mapInArrow(_full_sets(_node_filter(prefixes.select("node"))), "node long, set array<long>"),
-                       spark, "full-sets")
+        _prefixes(levels, nodes, bit_filter(common, "token")), "token long, node long, size int, shared int"), spark, "prefixes")
 
     groups = prefixes.select("node").distinct().withColumn("label", F.col("node"))
     links = None
     for turn in range(LEADER_ROUNDS):
-        order = F.struct(F.xxhash64("label", F.lit(turn)).alias("order"), "node", "label")
-        labelled = prefixes.select("token", "node").join(groups, "node")
+        order = F.struct(F.xxhash64("label", F.lit(turn)).alias("order"), "node", "label", "size")
+        labelled = prefixes.join(groups, "node")
         leaders = labelled.groupBy("token").agg(F.min(order).alias("leader"))
-        led = (labelled.join(leaders, "token").groupBy("node", "label").agg(F.min("leader").alias("leader"))
-               .where("label <> leader.label").select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
-        found = materialize(_linked(led, sets), spark, "leader-links")
+        led = (labelled.join(leaders, "token").groupBy("node", "label", "size", "leader").agg(F.count("*").alias("times"))
+               .groupBy("node", "label", "size").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
+                                                     F.max("times").alias("times"), F.sum("times").alias("all_times"))
+               .where("label <> leader.label and times * 2 >= all_times")
+               .where(_sizes_agree("size", "leader.size"))
+               .select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
+        found = materialize(_linked(led, known), spark, "leader-links")
         links = found if links is None else links.unionByName(found)
         groups = materialize(_relabelled(prefixes.select("node").distinct(), links), spark, "groups")
 
@@ -186,11 +198,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     other = unsettled.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "shared", "label")])
     pairs = (one.join(other, "token")
              .where("label_a <> label_b and (label_b = main or node_a < node_b)")
-             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILARITY)
+             .where(_sizes_agree("size_a", "size_b"))
              .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
              .agg(F.count("*").alias("times"), F.min(F.least("shared_a", "shared_b")).alias("asked"))
              .where("times >= asked").select("a", "b"))
-    links = links.unionByName(_linked(pairs, sets))
+    links = links.unionByName(_linked(pairs, known))
     merged = _relabelled(first.select("node").distinct(), links)
 
     def equal(a: str) -> object:
@@ -205,6 +217,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return found.unionByName(unnamed)
 
 
+def _sizes_agree(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
+
+
 def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node it is linked to, for all of ``nodes``."""
     linked = connected_components(links)
