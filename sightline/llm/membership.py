@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-#: 2 to this power bits: two megabytes.
-FILTER_BITS = 24
+#: 2 to this power bits: eight megabytes.
+FILTER_BITS = 26
 
 
 def bit_filter(keys: DataFrame, key: str) -> np.ndarray:
@@ -23,9 +23,9 @@ def bit_filter(keys: DataFrame, key: str) -> np.ndarray:
     words = (keys.where(F.col(key).isNotNull())
              .groupBy(F.shiftrightunsigned(bit, 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-             .toPandas())
+             .toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bits
 
 

@@ -174,7 +174,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         _prefixes(levels, nodes, bit_filter(common, "token")), "token long, node long, size int, shared int"), spark, "prefixes")
 
     groups = prefixes.select("node").distinct().withColumn("label", F.col("node"))
-    links = None
     for turn in range(LEADER_ROUNDS):
         order = F.struct(F.xxhash64("label", F.lit(turn)).alias("order"), "node", "label", "size")
         labelled = prefixes.join(groups, "node")
@@ -185,9 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                .where("label <> leader.label and times * 2 >= all_times")
                .where(_sizes_agree("size", "leader.size"))
                .select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
-        found = materialize(_linked(led, known), spark, "leader-links")
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(_relabelled(prefixes.select("node").distinct(), links), spark, "groups")
+        groups = _merged(groups, _linked(led, known))
 
     labelled = prefixes.join(groups, "node")
     per_label = labelled.groupBy("token", "label").agg(F.count("*").alias("n"))
@@ -202,8 +199,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
              .agg(F.count("*").alias("times"), F.min(F.least("shared_a", "shared_b")).alias("asked"))
              .where("times >= asked").select("a", "b"))
-    links = links.unionByName(_linked(pairs, known))
-    merged = _relabelled(first.select("node").distinct(), links)
+    groups = _merged(groups, _linked(pairs, known))
+    merged = first.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
     def equal(a: str) -> object:
         return F.col(a).eqNullSafe(F.col(f"of_{a}"))
@@ -222,7 +219,13 @@ def _sizes_agree(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
 
 
-def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, the smallest node it is linked to, for all of ``nodes``."""
-    linked = connected_components(links)
-    return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``label``) after joining those that ``links`` connect, under their smallest label."""
+    def label(end: str) -> DataFrame:
+        return groups.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
+
+    between = links.join(label("a"), "a").join(label("b"), "b").select(
+        F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
+    joined = connected_components(between).withColumnRenamed("node", "label")
+    return materialize(groups.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("label")),
+                       groups.sparkSession, "groups")
