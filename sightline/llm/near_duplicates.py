@@ -41,7 +41,7 @@ LEADER_ROUNDS = 2
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, distinct shingles and their bounds, for ranges of a batch's rows."""
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
     for first, last, data, offsets in slices(batch.column(1)):
         yield ids[first:last], *shingle_sets(words(data, offsets))
 
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
     unnamed = rows.where("doc_id is null").mapInArrow(
         _summarise, "doc_id long, n_shingles long, sum_a long, sum_b long, counter long, times long") \
-        .where("n_shingles is not null").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
+        .where("n_shingles is not null").select(F.lit(None).cast("long").alias("doc_id"), "n_shingles", F.lit(None).cast("long").alias("component_id"))
     return found.unionByName(unnamed)
 
 

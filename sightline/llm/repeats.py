@@ -48,8 +48,8 @@ class Stretches:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         self.hash_of = rolling(data, EXACT_VALUES)
-        self.anchors = np.zeros(0, np.uint64)
-        self.contents, self.first, self.last, self.text, self.at = (np.zeros(0, np.int64),) * 5
+        self.anchors, self.contents = (np.zeros(0, np.uint64),) * 2
+        self.first, self.last, self.text, self.at = (np.zeros(0, np.int64),) * 4
         if len(data) < MATCH_BYTES:
             return
         places = np.arange(len(data) - ANCHOR_BYTES + 1)

@@ -36,7 +36,10 @@ BATCH_SEQUENCES = 256
 #: Id that ends each document.
 END_ID = 0
 #: Words whose ids a worker remembers, about 150 MB.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 700_000
+
+#: Texts that are encoded in one go.
+ENCODED_TEXTS = 256
 
 _BEFORE_WORD = re.compile(r"(?= \w)").split
 
@@ -57,13 +60,18 @@ class WordTokenizer:
             raise ValueError("ids of this vocabulary do not fit 16 bits")
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 16-bit numbers."""
         pieces = [_BEFORE_WORD(t) for t in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = list(set(chain.from_iterable(pieces)) - self.known.keys())
+        if len(self.known) > self.remembered // 2:
+            # Words that come again soon move on to the new half; the others are forgotten next time.
+            self.known, self.older = {}, self.known
+        unknown = set(chain.from_iterable(pieces)) - self.known.keys()
+        again = unknown & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = list(unknown - again)
         for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(encoded.ids, dtype="<u2").tobytes()
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
@@ -151,11 +159,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
     ``documents`` and ``tokens``.
     """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_tokenizer(tokenizer), TaskContext.get().partitionId()
+        encoder, number = word_tokenizer(tokenizer), TaskContext.get().partitionId()
         writer, documents, tokens, sink = None, 0, 0, None
-        path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
+        path = f"{folder}/part-{number:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            parts = (batch.slice(i, ENCODED_TEXTS) for i in range(0, len(batch), ENCODED_TEXTS))
+            for doc_id, encoded in chain.from_iterable(
+                    zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())) for part in parts):
                 if writer is None:
                     system, local = _open(path)
                     system.create_dir(local.rpartition("/")[0], recursive=True)
@@ -167,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
         if writer is not None:
             writer.close()
             sink.close()
-            yield pa.RecordBatch.from_pydict({"file": [path], "part": pa.array([part], pa.int32()),
+            yield pa.RecordBatch.from_pydict({"file": [path], "part": pa.array([number], pa.int32()),
                                               "documents": [documents], "tokens": [tokens]})
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: Bytes in a window, and of the ordinary dictionary.
+#: Bytes from one window to the next, bytes that a window shares with the next, and bytes of the ordinary dictionary.
 WINDOW = 256
+OVERLAP = 16
 ORDINARY_BYTES = 8192
 #: Labelled documents that the model is fitted to, and the most characters of each that count there.
 SAMPLE_DOCUMENTS = 10_000
@@ -93,7 +94,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 def savings(text: bytes, ordinary: bytes, toxic: bytes) -> np.ndarray:
     """Bytes that the toxic dictionary saves in each window of ``text``."""
     plain, other = _compressor(ordinary).compress, _compressor(toxic).compress
-    windows = (text[i:i + WINDOW] for i in range(0, max(1, len(text)), WINDOW))
+    windows = (text[i:i + WINDOW + OVERLAP] for i in range(0, max(1, len(text)), WINDOW))
     return np.array([len(plain(w)) - len(other(w)) for w in windows])
 
 

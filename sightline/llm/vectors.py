@@ -94,9 +94,9 @@ def _search_pairs(k: int) -> object:
         for frame in frames:
             found = []
             for row in frame.itertuples(index=False):
-                if row.shard != number:
+                if (row.dims, row.shard) != number:
                     ids = np.frombuffer(row.ids, dtype=np.int64)
-                    number, tree = row.shard, KDTree(ids, np.frombuffer(row.vectors).reshape(len(ids), -1))
+                    number, tree = (row.dims, row.shard), KDTree(ids, np.frombuffer(row.vectors).reshape(len(ids), -1))
                 queries = np.frombuffer(row.query_ids, dtype=np.int64)
                 for query_id, floor, vector in zip(queries.tolist(), np.frombuffer(row.floors),
                                                    np.frombuffer(row.queries).reshape(len(queries), -1)):
