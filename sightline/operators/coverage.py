@@ -32,16 +32,3 @@ def shortfall_report(coverage: DataFrame, locations: DataFrame, x: int,
     short = filter_short_locations(coverage).select(LOCATION_ID, "distinct_items")
     named = lookup_location_names(short, locations, max_broadcast_rows)
     return named.select(LOCATION_ID, "distinct_items", shortfall_message(x).alias("message"))
-
-
-def shortfall_from_top_items(top: DataFrame, locations: DataFrame, x: int,
-                             max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """The shortfall report derived from a top-``x`` result that still has location ids.
-
-    A location with fewer than ``x`` items keeps all of them in its top ``x``,
-    so its number of ranked rows is its number of distinct items; locations
-    with ``x`` ranked rows are not short. This avoids a second pass over facts.
-    """
-    per_location = top.groupBy(LOCATION_ID).agg(F.count(F.lit(1)).alias("distinct_items"))
-    coverage = per_location.withColumn("is_short", F.col("distinct_items") < F.lit(x))
-    return shortfall_report(coverage, locations, x, max_broadcast_rows)

@@ -14,7 +14,6 @@ from sightline.functions.columns import (
     utc_instant,
 )
 from sightline.functions.text import fold_item_name
-from sightline.operators.dedupe import spread_by_key
 from sightline.operators.lookup import broadcast_if_small, collapse_locations
 
 # Detection times before this UTC date come from reset device clocks.
@@ -61,7 +60,7 @@ def duplicate_detection_report(detections: DataFrame) -> DataFrame:
     Exact replays are combined first (one row per distinct whole row), so a
     hot id's replays shrink on the map side before they meet in one group.
     """
-    whole_rows = spread_by_key(detections, "detection_oid").groupBy(*DETECTION_COLUMNS).agg(
+    whole_rows = detections.groupBy(*DETECTION_COLUMNS).agg(
         F.count(F.lit(1)).alias("__copies")
     )
     per_id = whole_rows.groupBy("detection_oid").agg(
@@ -84,7 +83,7 @@ def conflicting_detection_ids(detections: DataFrame) -> DataFrame:
     window per id then sees one row per distinct version, so even an id with
     millions of replays holds only its few versions in one task.
     """
-    pairs = spread_by_key(detections, "detection_oid").groupBy("detection_oid", LOCATION_ID, ITEM).agg(
+    pairs = detections.groupBy("detection_oid", LOCATION_ID, ITEM).agg(
         F.count(F.lit(1)).alias("copies")
     )
     per_id = Window.partitionBy("detection_oid")

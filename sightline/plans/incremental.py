@@ -22,35 +22,32 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import DETECTION_COLUMNS, ITEM, LOCATION_ID, LOCATION_NAME, location_label
 from sightline.operators.aggregate import count_items
 from sightline.operators.dedupe import dedupe_detections
-from sightline.operators.lookup import broadcast_if_small, lookup_location_names
+from sightline.operators.lookup import lookup_location_names
 from sightline.operators.ranking import RANK, top_items
 from sightline.sources.storage import materialize, write_partitions_replacing, write_replacing
 
 DELIVERY = "delivery"
-# Deliveries with at most this many ids are matched against the stored table by broadcast.
-DEFAULT_MAX_BROADCAST_IDS = 5_000_000
+# Delivery ids are text: named here, Spark does not take them for numbers or dates.
+STORED_SCHEMA = """detection_oid bigint, geographical_location_oid bigint, item_name string,
+    detected_at timestamp, received_at timestamp, confidence double, delivery string"""
+COUNTS_SCHEMA = "geographical_location_oid bigint, item_name string, item_count bigint, delivery string"
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
 
 
-def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFrame, delivery_id: str,
-                         max_broadcast_ids: int = DEFAULT_MAX_BROADCAST_IDS) -> DataFrame:
+def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFrame, delivery_id: str) -> DataFrame:
     """Insert-only merge of a delivery into the stored deduplicated detections.
 
     The delivery is deduplicated with the usual survivor order and staged;
     only ids the table does not hold yet are inserted, so stored rows are
-    never replaced, not even by conflicting later copies. When the staged
-    delivery has at most ``max_broadcast_ids`` ids (a checked count), they are
-    broadcast to pick the stored ids that collide with them, so the stored
-    table is scanned but never shuffled; larger deliveries use a shuffled
-    anti-join. Returns the stored table.
+    never replaced, not even by conflicting later copies. Returns the stored table.
     """
     best = materialize(dedupe_detections(delivery.select(*DETECTION_COLUMNS)), spark, f"delivery-{delivery_id}")
     stored = _read_if_present(spark, table_path)
@@ -58,21 +55,19 @@ def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFra
         stored_ids = stored.where(F.col(DELIVERY) != F.lit(delivery_id)).select(
             F.col("detection_oid").alias("__stored_id")
         )
-        delivery_ids = broadcast_if_small(best.select(F.col("detection_oid").alias("__id")), max_broadcast_ids)
-        colliding = stored_ids.join(delivery_ids, F.col("__stored_id").eqNullSafe(F.col("__id")), "left_semi")
-        best = best.join(colliding, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
+        best = best.join(stored_ids, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
     write_partitions_replacing(best.withColumn(DELIVERY, F.lit(delivery_id)), table_path, [DELIVERY])
     return stored_detections(spark, table_path)
 
 
 def stored_detections(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored deduplicated detections, without the delivery column."""
-    return spark.read.parquet(table_path).select(*DETECTION_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*DETECTION_COLUMNS)
 
 
 def count_delivery(spark: SparkSession, table_path: str, counts_path: str, delivery_id: str) -> DataFrame:
     """Store the per-(location, item) counts of the ids one delivery inserted; return current counts."""
-    inserted = spark.read.parquet(table_path).where(F.col(DELIVERY) == F.lit(delivery_id))
+    inserted = spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col(DELIVERY) == F.lit(delivery_id))
     counts = count_items(inserted.select(LOCATION_ID, ITEM)).withColumn(DELIVERY, F.lit(delivery_id))
     write_partitions_replacing(counts, counts_path, [DELIVERY])
     return current_counts(spark, counts_path)
@@ -80,7 +75,7 @@ def count_delivery(spark: SparkSession, table_path: str, counts_path: str, deliv
 
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Counts of the whole stored table: the per-delivery counts summed."""
-    deltas = spark.read.parquet(counts_path)
+    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
     return deltas.groupBy(LOCATION_ID, ITEM).agg(F.sum("item_count").cast("bigint").alias("item_count"))
 
 

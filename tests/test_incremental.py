@@ -80,3 +80,11 @@ def test_merge_rerun_after_a_stopped_attempt_keeps_each_id_once(spark, scratch):
     ids = Counter(r["detection_oid"] for r in merged.collect())
     assert ids == Counter({1: 1, 2: 1, None: 1, 3: 1, 4: 1})
     assert merged.where(F.col("detection_oid") == 3).first()["item_name"] == "y"
+
+
+def test_delivery_ids_are_text(spark, scratch):
+    table = f"{scratch}/stored"
+    for delivery in ("2026-04-20", "1", "01"):
+        inc.merge_new_detections(spark, table, log(spark, STORED), delivery)
+    stored = inc.merge_new_detections(spark, table, log(spark, DELIVERY), "late-fix")
+    assert Counter(r[0] for r in stored.collect()) == Counter({None: 1, 1: 1, 2: 1, 3: 1, 4: 1})

@@ -61,7 +61,7 @@ def test_many_split_inputs_combine_copies_before_the_shuffle(spark, sf0001, scra
     assert "REPARTITION_BY_COL" not in text
 
 
-def test_single_split_inputs_shuffle_by_id_once(spark, sf001):
+def test_a_single_file_is_combined_before_the_shuffle_too(spark, sf001):
     text = formatted(batch.top_items_per_location(spark, sf001))
-    assert "REPARTITION_BY_COL" in text
+    assert "partial_min" in text and "REPARTITION_BY_COL" not in text
     assert text.count("hashpartitioning(detection_oid") == 1

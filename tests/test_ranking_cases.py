@@ -45,31 +45,30 @@ def short_ids(spark, dets, locs, x):
     return sorted((r[0] for r in report.collect()), key=lambda v: (v is None, v))
 
 
+# Without deduplication, the replayed bus would outrank the two bicycles at the harbour.
+TRAFFIC = [(11, 7, "bus"), (11, 7, "bus"), (11, 7, "bus"), (12, 7, "bicycle"), (13, 7, "bicycle"), (14, 7, "tram"),
+           (15, 9, "tram"), (16, 9, "tram"), (17, 9, "bus")]
+TRAFFIC_NAMES = [(7, "Harbour"), (9, "Station")]
+TRAFFIC_RANKING = Counter({("Harbour", 1, "bicycle"): 1, ("Harbour", 2, "bus"): 1,
+                           ("Station", 1, "tram"): 1, ("Station", 2, "bus"): 1})
+
+
 def test_dedupe_keeps_one_row_per_id(spark):
-    dets = detections(spark, [(1, 101, "Bottle"), (1, 101, "Bottle"), (2, 102, "Bag")])
-    pairs = surviving_columns(dets, ["geographical_location_oid", "item_name"])
-    assert Counter((r[1], r[2]) for r in pairs.collect()) == Counter({(101, "Bottle"): 1, (102, "Bag"): 1})
+    pairs = surviving_columns(detections(spark, TRAFFIC), ["geographical_location_oid", "item_name"])
+    assert Counter((r[1], r[2]) for r in pairs.collect()) == Counter(
+        {(7, "bus"): 1, (7, "bicycle"): 2, (7, "tram"): 1, (9, "tram"): 2, (9, "bus"): 1})
 
 
 def test_ranking_and_names(spark):
-    dets = [(1, 101, "Bottle"), (2, 101, "Bottle"), (3, 101, "Bag"),
-            (4, 102, "Phone"), (5, 102, "Phone"), (6, 102, "Tablet")]
-    locs = [(101, "Park"), (102, "Mall")]
-    assert ranking(spark, dets, locs, 2) == Counter(
-        {("Park", 1, "Bottle"): 1, ("Park", 2, "Bag"): 1, ("Mall", 1, "Phone"): 1, ("Mall", 2, "Tablet"): 1}
-    )
+    assert ranking(spark, TRAFFIC, TRAFFIC_NAMES, 2) == TRAFFIC_RANKING
 
 
-def test_parquet_round_trip(spark, scratch):
-    dets = [(1, 101, "Bottle"), (2, 101, "Bottle"), (3, 101, "Bag"),
-            (4, 102, "Phone"), (5, 102, "Phone"), (6, 102, "Tablet")]
-    detections(spark, dets).write.parquet(f"{scratch}/detections")
-    locations(spark, [(101, "Park"), (102, "Mall")]).write.parquet(f"{scratch}/locations")
+def test_job_writes_what_it_returns(spark, scratch):
+    detections(spark, TRAFFIC).write.parquet(f"{scratch}/detections")
+    locations(spark, TRAFFIC_NAMES).write.parquet(f"{scratch}/locations")
     result = top_items_job(spark, f"{scratch}/detections", f"{scratch}/locations", f"{scratch}/out", 2)
     back = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert back == Counter({("Park", 1, "Bottle"): 1, ("Park", 2, "Bag"): 1,
-                            ("Mall", 1, "Phone"): 1, ("Mall", 2, "Tablet"): 1})
-    assert Counter(tuple(r) for r in result.ranking.collect()) == back
+    assert back == TRAFFIC_RANKING == Counter(tuple(r) for r in result.ranking.collect())
     assert result.shortfalls.count() == 0
 
 
