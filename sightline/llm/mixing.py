@@ -172,7 +172,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most
                   F.col("first") + F.col("run") * SLOT_RUN,
                   F.col("first") + F.least("n", (F.col("run") + 1) * SLOT_RUN) - 1)))
               .select("shard", "source_no", "slot", _block_of("slot", "blocks", "source_no").alias("block")))
-    taken = filled.join(pieces, ["source_no", "block"]) \
+    # Spark takes the slots for as small as the runs they come from, and would broadcast them.
+    taken = filled.hint("merge").join(pieces, ["source_no", "block"]) \
         .select("shard", "slot", "key", "text_key", "from_word", "words")
     return laid.select("key", "text_key", "source", "size", "source_size", "target"), taken
 
