@@ -76,8 +76,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A model fitted to labelled documents that are not held out."""
-    labels = table(spark, folder, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_sample(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+    return fit_sample(table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,16 +131,21 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
     return ToxicityModel(ordinary, dictionary, tuple(weights.tolist()))
 
 
-def fit_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def fit_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit a model to ``labelled``, or to ``documents`` of its rows by hash if it has more.
+    """Fit a model to the labelled rows of ``docs``, or to ``documents`` of them by hash if there are more.
 
-    Of each text in the sample, the first 16,000 characters count. Rows with a null
-    label are left out.
+    ``labels`` has ``key`` and ``label``; rows where either is null are left out. The
+    sample is drawn from the labels alone, so only its few ids meet the texts. Of
+    each text in the sample, the first 16,000 characters count.
     """
-    rows = (labelled.where(F.col(label).isNotNull())
-            .select(F.xxhash64(key).alias("order"), F.substring(text, 1, SAMPLE_CHARS).alias("text"),
-                    F.col(label).cast("int").alias("label"))
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("labelled"), F.col(label).cast("int").alias("label"),
+        (F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)).alias("order"))
+    share = documents / max(1, known.count())
+    sample = known.where(F.col("order") < share).orderBy("order", "labelled", "label").limit(documents)
+    rows = (docs.select(F.col(key).alias("labelled"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+            .join(F.broadcast(sample), "labelled")
             .orderBy("order", "text").limit(documents).toPandas())
     return fit(rows["text"].tolist(), rows["label"].tolist())
 
