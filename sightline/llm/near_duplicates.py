@@ -9,6 +9,9 @@ that either has. To find the links without comparing all documents:
   that is longer by n - 1 shingles must share n. Each document takes the length at
   which its estimated candidates cost least, and a pair is compared only if it
   shares as many prefix shingles as the shorter of its two prefixes asks for.
+* Each set has a sketch of one or two bits a shingle, which tell whether an odd number
+  of shingles fell on them. Two sketches never differ in more bits than their sets do
+  in shingles, so most pairs are ruled out before whole sets are brought together.
 * Documents are first compared with the one leader that most of their common prefix
   shingles name, which joins large groups of copies without pairing up their members. Only documents
   that are still in different groups are then paired up and compared.
@@ -39,6 +42,9 @@ COMPARE_COST = 20.0
 LEADER_ROUNDS = 2
 
 
+SUMMARY = "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>, counter long, times long"
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, distinct shingles and their bounds, for ranges of a batch's rows."""
     ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
@@ -46,10 +52,21 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield ids[first:last], *shingle_sets(words(data, offsets))
 
 
+def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each set, the parity of the number of shingles on each of its bits. The number of words is a power of two."""
+    sizes = np.diff(bounds)
+    lengths = np.int64(1) << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    bit = (hashes & np.repeat(lengths * 64 - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends[:-1] * 64, sizes)
+    odd = np.bincount(bit, minlength=ends[-1] * 64) & 1
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                    pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
+
+
 def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document with its set's size and checksums, then rows with counts of shingles."""
+    """A row per document with its set's size, checksums and sketch, then rows with counts of shingles."""
     counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    names = ["doc_id", "n_shingles", "sum_a", "sum_b", "counter", "times"]
+    names = ["doc_id", "n_shingles", "sum_a", "sum_b", "sketch", "counter", "times"]
     for batch in batches:
         for ids, hashes, bounds in _sets(batch):
             repeated, times = np.unique(hashes, return_counts=True)
@@ -61,10 +78,11 @@ def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
             none = pa.nulls(len(ids), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(np.diff(bounds)), pa.array(sums[0]), pa.array(sums[1]), none, none], names)
+                [pa.array(ids), pa.array(np.diff(bounds)), pa.array(sums[0]), pa.array(sums[1]),
+                 _sketches(hashes, bounds), none, none], names)
     filled = np.flatnonzero(counters)
     none = pa.nulls(len(filled), pa.int64())
-    yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(filled), pa.array(counters[filled])], names)
+    yield pa.RecordBatch.from_arrays([none] * 4 + [pa.nulls(len(filled), pa.list_(pa.int64())), pa.array(filled), pa.array(counters[filled])], names)
 
 
 def prefix_lengths(frequency: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,40 +103,46 @@ def prefix_lengths(frequency: np.ndarray, sizes: np.ndarray, starts: np.ndarray)
     return shortest + shared - 1, shared
 
 
+def _chosen(batches: Iterable[pa.RecordBatch], nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose ids the filter has, so that other texts are not hashed."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        yield batch.filter(pa.array(may_contain(nodes, mixed(ids.view(np.uint64)))))
+
+
 def _prefixes(levels: np.ndarray, nodes: np.ndarray, common: np.ndarray | None) -> object:
-    """Emit the prefixes of the chosen documents: all shingles, or those in ``common`` and with their document."""
+    """Emit the prefixes of the chosen documents: a row per shingle, or per document with its shingles in ``common``."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chosen(batches, nodes):
             for ids, hashes, bounds in _sets(batch):
-                chosen = may_contain(nodes, mixed(ids.astype(np.int64).view(np.uint64))) & (np.diff(bounds) > 0)
                 sizes = np.diff(bounds)
                 text = np.repeat(np.arange(len(ids)), sizes)
                 level = levels[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
                 order = np.lexsort((hashes, level, text))
                 length, shared = prefix_lengths(np.exp2(level[order].astype(float)), sizes, bounds[:-1])
                 place = np.arange(len(hashes)) - bounds[:-1][text]
-                keep = (place < length[text]) & chosen[text]
+                keep = place < length[text]
                 text, tokens = text[keep], hashes[order][keep]
                 if common is None:
                     yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64))], ["token"])
                     continue
                 found = may_contain(common, tokens)
-                text, tokens = text[found], tokens[found]
+                counts = np.bincount(text[found], minlength=len(ids))
+                some = counts > 0
+                ends = np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens.view(np.int64)), pa.array(ids[text]), pa.array(sizes[text].astype(np.int32)),
-                     pa.array(shared[text].astype(np.int32))], ["token", "node", "size", "shared"])
+                    [pa.array(ids[some]), pa.array(sizes[some].astype(np.int32)), pa.array(shared[some].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[found].view(np.int64)))],
+                    ["node", "size", "shared", "tokens"])
     return emit
 
 
 def _full_sets(nodes: np.ndarray) -> object:
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chosen(batches, nodes):
             for ids, hashes, bounds in _sets(batch):
-                chosen = may_contain(nodes, mixed(ids.astype(np.int64).view(np.uint64)))
-                keep = np.repeat(chosen, np.diff(bounds))
-                ends = np.concatenate([[0], np.cumsum(np.diff(bounds)[chosen])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[chosen]), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[keep].view(np.int64)))],
+                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
                     ["node", "set"])
     return emit
 
@@ -132,10 +156,27 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return bit_filter(nodes.mapInArrow(spread, "hash long"), "hash")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough. Sets are made for documents in pairs only."""
+def _alike(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``pairs`` without those whose sketches differ in more bits than similar sets do in shingles."""
+    def folded(sketch: str, other: str) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        return F.when(F.size(sketch) > F.size(other), F.zip_with(
+            F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+    def sketch(end: str) -> DataFrame:
+        return sizes.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+
+    apart = F.aggregate(F.zip_with(folded("sketch_a", "sketch_b"), folded("sketch_b", "sketch_a"),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return (pairs.join(sketch("a"), "a").join(sketch("b"), "b")
+            .where(apart * (100 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY))
+            .select("a", "b").distinct())
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough. Sets are made for documents in likely pairs only."""
     spark = docs.sparkSession
-    pairs = materialize(pairs, spark, "pairs")
+    pairs = materialize(_alike(pairs, sizes), spark, "pairs")
     nodes = _node_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     sets = materialize(docs.mapInArrow(_full_sets(nodes), "node long, set array<long>"), spark, "full-sets")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -157,8 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = rows.where("doc_id is not null")
 
-    summary = materialize(known.mapInArrow(
-        _summarise, "doc_id long, n_shingles long, sum_a long, sum_b long, counter long, times long"), spark, "sets")
+    summary = materialize(known.mapInArrow(_summarise, SUMMARY), spark, "sets")
     levels = np.zeros(1 << COUNTER_BITS, dtype=np.int8)
     counted = summary.where("counter is not null").groupBy("counter").agg(
         F.ceil(F.log2(F.sum("times"))).cast("int").alias("level")).toPandas()
@@ -171,12 +211,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     common = known.mapInArrow(_prefixes(levels, nodes, None), "token long").groupBy("token").agg(
         F.count("*").alias("n")).where("n > 1")
     prefixes = materialize(known.mapInArrow(
-        _prefixes(levels, nodes, bit_filter(common, "token")), "token long, node long, size int, shared int"), spark, "prefixes")
+        _prefixes(levels, nodes, bit_filter(common, "token")), "node long, size int, shared int, tokens array<long>"), spark, "prefixes")
+
+    def with_labels(groups: DataFrame) -> DataFrame:
+        return prefixes.join(groups, "node").select("node", "label", "size", "shared", F.explode("tokens").alias("token"))
 
     groups = prefixes.select("node").distinct().withColumn("label", F.col("node"))
     for turn in range(LEADER_ROUNDS):
         order = F.struct(F.xxhash64("label", F.lit(turn)).alias("order"), "node", "label", "size")
-        labelled = prefixes.join(groups, "node")
+        labelled = with_labels(groups)
         leaders = labelled.groupBy("token").agg(F.min(order).alias("leader"))
         led = (labelled.join(leaders, "token").groupBy("node", "label", "size", "leader").agg(F.count("*").alias("times"))
                .groupBy("node", "label", "size").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
@@ -184,9 +227,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                .where("label <> leader.label and times * 2 >= all_times")
                .where(_sizes_agree("size", "leader.size"))
                .select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
-        groups = _merged(groups, _linked(led, known))
+        groups = _merged(groups, _linked(led, known, sizes))
 
-    labelled = prefixes.join(groups, "node")
+    labelled = with_labels(groups)
     per_label = labelled.groupBy("token", "label").agg(F.count("*").alias("n"))
     open_tokens = per_label.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")) \
         .where("labels > 1").drop("labels")
@@ -199,7 +242,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
              .agg(F.count("*").alias("times"), F.min(F.least("shared_a", "shared_b")).alias("asked"))
              .where("times >= asked").select("a", "b"))
-    groups = _merged(groups, _linked(pairs, known))
+    groups = _merged(groups, _linked(pairs, known, sizes))
     merged = first.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
     def equal(a: str) -> object:
@@ -208,8 +251,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     named = first.join(merged, "node").select(*[F.col(c).alias(f"of_{c}") for c in same], "label")
     found = sizes.join(named, [equal(c) for c in same], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
-    unnamed = rows.where("doc_id is null").mapInArrow(
-        _summarise, "doc_id long, n_shingles long, sum_a long, sum_b long, counter long, times long") \
+    unnamed = rows.where("doc_id is null").mapInArrow(_summarise, SUMMARY) \
         .where("n_shingles is not null").select(F.lit(None).cast("long").alias("doc_id"), "n_shingles", F.lit(None).cast("long").alias("component_id"))
     return found.unionByName(unnamed)
 
