@@ -169,6 +169,7 @@ def _alike(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     apart = F.aggregate(F.zip_with(folded("sketch_a", "sketch_b"), folded("sketch_b", "sketch_a"),
                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     return (pairs.join(sketch("a"), "a").join(sketch("b"), "b")
+            .where(_sizes_agree("n_a", "n_b"))
             .where(apart * (100 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY))
             .select("a", "b").distinct())
 
@@ -218,15 +219,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     groups = prefixes.select("node").distinct().withColumn("label", F.col("node"))
     for turn in range(LEADER_ROUNDS):
-        order = F.struct(F.xxhash64("label", F.lit(turn)).alias("order"), "node", "label", "size")
         labelled = with_labels(groups)
-        leaders = labelled.groupBy("token").agg(F.min(order).alias("leader"))
-        led = (labelled.join(leaders, "token").groupBy("node", "label", "size", "leader").agg(F.count("*").alias("times"))
-               .groupBy("node", "label", "size").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
-                                                     F.max("times").alias("times"), F.sum("times").alias("all_times"))
-               .where("label <> leader.label and times * 2 >= all_times")
-               .where(_sizes_agree("size", "leader.size"))
-               .select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
+        leaders = labelled.groupBy("token").agg(F.min(F.struct(F.hash("label", F.lit(turn)).alias("order"), "node")).alias("leader"))
+        led = (labelled.select("token", "node").join(leaders.select("token", F.col("leader.node").alias("leader")), "token")
+               .groupBy("node", "leader").agg(F.count("*").alias("times"))
+               .groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
+                                    F.max("times").alias("times"), F.sum("times").alias("all_times"))
+               .where("node <> leader and times * 2 >= all_times")
+               .select(F.col("node").alias("a"), F.col("leader").alias("b")))
+        led = (led.join(groups.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a")
+               .join(groups.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b")
+               .where("label_a <> label_b").select("a", "b"))
         groups = _merged(groups, _linked(led, known, sizes))
 
     labelled = with_labels(groups)
