@@ -49,12 +49,13 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 def write_replacing(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing everything earlier in ``path``.
 
-    Spark's commit protocol makes task output visible only at job commit, so an
-    attempt that stops part-way leaves nothing a reader counts, and the next
-    run's overwrite clears whatever it left. An empty ``df`` still writes a
-    readable folder that carries the schema.
+    The rows are computed and written to the storage root first, so a run that
+    fails on the way there leaves the earlier output as it was, and ``df`` may
+    read from ``path``. Only the copy that follows replaces it; if that stops
+    part-way, run the job again. An empty ``df`` still writes a readable folder
+    that carries the schema.
     """
-    df.write.mode("overwrite").parquet(path)
+    materialize(df, df.sparkSession, "output").write.mode("overwrite").parquet(path)
 
 
 def write_partitions_replacing(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -2,32 +2,30 @@
 
 One streaming aggregation keeps, in Spark's fault-tolerant state store, the
 best copy of every detection id seen so far (the same survivor rule as the
-batch deduplication), together with the micro-batch in which that copy and
-the id first arrived. Each micro-batch therefore knows, per touched id,
-whether it is new, whether its best copy just improved, or whether it only
-received a replay, which changes nothing. A ``foreachBatch`` sink then
+batch deduplication). A ``foreachBatch`` sink then
 
-1. writes the ids whose best copy changed as partition ``batch=<id>`` of the
-   change log (replays write nothing),
+1. compares the best copies of the ids in the batch with those in the change
+   log and writes the new and improved ones as its partition ``batch=<id>``
+   (replays write nothing; no clock is involved),
 2. applies signed changes to the counts per (location, item), and per
    (location, item, UTC hour) for on-time rows: +1 for the new best row, and
    -1 for the previous best of an improved id, looked up in earlier log
-   partitions only when the batch holds such ids,
+   partitions,
 3. republishes the current ranking and shortfall alerts from the counts.
 
 Counts live in two snapshot slots: batch ``b`` reads slot ``(b - 1) % 2``,
 adds its changes and overwrites slot ``b % 2``, so a batch costs as much as
 the current counts, not their history. Every write replaces exactly what its
 batch id owns (a log partition or a slot), and Spark replays an unfinished
-batch with the same id, rows and batch time after a restart, so stops and
+batch with the same id and rows after a restart, so stops and
 restarts neither lose nor double any id. Readers take the slot with the
 larger batch id; while one slot is rewritten the other still holds the
 previous batch's complete counts.
 
 The state holds one row per id ever seen; for large logs run the query with
 the RocksDB state store provider. The change log grows with every improved
-or new id; :func:`compact_tables` reduces it to one row per id while the
-stream is stopped.
+or new id; :func:`compact_tables` reduces all but its last batch to one row
+per id while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -35,7 +33,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +62,7 @@ SLOT = "slot"
 ON_TIME_SECONDS = 2 * 3600.0
 
 DETECTIONS_STRUCT = T.StructType([T.StructField(f.name, f.target, True) for f in DETECTIONS_SCHEMA])
+LOG_STRUCT = T.StructType([*DETECTIONS_STRUCT.fields, T.StructField(BATCH, T.LongType())])
 
 
 def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -76,23 +74,9 @@ def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: in
 
 
 def best_copies(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per touched id its best copy so far (update mode).
-
-    ``__changed`` marks ids whose best copy arrived in this micro-batch and
-    ``__seen_before`` ids that existed before it. Among identical copies the
-    earliest arrival wins, so a replay never counts as a change.
-    """
-    stamped = stream.withColumn("__batch_ts", F.current_timestamp())
-    best = F.min(F.struct(nulls_last_key(SURVIVOR_ORDER).alias("key"), F.col("__batch_ts").alias("ts")))
-    per_id = stamped.groupBy("detection_oid").agg(
-        best.alias("__best"), F.min("__batch_ts").alias("__first_ts"), F.max("__batch_ts").alias("__last_ts")
-    )
-    return per_id.select(
-        "detection_oid",
-        *[F.col(f"__best.key.{c}").alias(c) for c in SURVIVOR_ORDER],
-        (F.col("__best.ts") == F.col("__last_ts")).alias("__changed"),
-        (F.col("__first_ts") < F.col("__last_ts")).alias("__seen_before"),
-    )
+    """Streaming aggregation: per touched id its best copy so far (update mode)."""
+    per_id = stream.groupBy("detection_oid").agg(F.min(nulls_last_key(SURVIVOR_ORDER)).alias("__best"))
+    return per_id.select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER])
 
 
 @dataclass(frozen=True)
@@ -142,18 +126,20 @@ class DetectionSink:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         tables = self.tables
-        changed = updates.where(F.col("__changed")).select(*DETECTION_COLUMNS, "__seen_before")
+        changed = updates.select(*DETECTION_COLUMNS)
+        if batch_id > 0:
+            # Best copies only improve, so one that the log holds is the id's current one.
+            known = _log(spark, tables).where(F.col(BATCH) < batch_id).select(
+                *[F.col(c).alias(f"__{c}") for c in DETECTION_COLUMNS])
+            changed = changed.join(known, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in DETECTION_COLUMNS], "left_anti")
         write_partitions_replacing(changed.withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
-        log = spark.read.parquet(tables.log)
-        new = log.where(F.col(BATCH) == F.lit(batch_id))
-        changes = _signed(new.select(*DETECTION_COLUMNS), 1)
-        improved = new.where(F.col("__seen_before")).select(F.col("detection_oid").alias("__id"))
-        if not improved.isEmpty():
-            earlier = log.where(F.col(BATCH) < F.lit(batch_id)).join(
-                improved, F.col("detection_oid").eqNullSafe(F.col("__id")), "left_semi"
-            )
-            old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
-            changes = changes.unionByName(_signed(old, -1))
+        log = _log(spark, tables)
+        new = log.where(F.col(BATCH) == batch_id).select(*DETECTION_COLUMNS)
+        ids = new.select(F.col("detection_oid").alias("__id"))
+        earlier = log.where(F.col(BATCH) < batch_id).join(
+            ids, F.col("detection_oid").eqNullSafe(F.col("__id")), "left_semi")
+        old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
+        changes = _signed(new, 1).unionByName(_signed(old, -1))
         # Both snapshots derive from the same signed rows; keep them for the batch
         # instead of scanning the log twice (lost blocks are recomputed).
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -168,25 +154,28 @@ class DetectionSink:
         write_replacing(alerts_from_counts(counts, self.locations, self.x), tables.alerts)
 
 
+def _log(spark: SparkSession, tables: DetectionTables) -> DataFrame:
+    """The change log; its schema is given, since a log without rows has no files."""
+    return spark.read.schema(LOG_STRUCT).parquet(tables.log)
+
+
 def _slot(root: str, batch_id: int) -> str:
     return f"{root}/{SLOT}={batch_id % 2}"
 
 
 def _advance(spark: SparkSession, root: str, changes: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Write the counts after ``batch_id`` into its slot and return them read back."""
+    """Write the counts after ``batch_id`` into its slot and return them read back.
+
+    Counts that fell to zero stay as rows, so that a slot is never mistaken for
+    an older one because it is empty; readers leave them out. A missing slot of
+    the batch before is an error.
+    """
     delta = changes.groupBy(*keys).agg(F.sum("__sign").cast("bigint").alias("item_count"))
     if batch_id > 0:
-        try:
-            previous = spark.read.parquet(_slot(root, batch_id - 1)).select(*keys, "item_count")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-        else:
-            delta = delta.unionByName(previous)
+        delta = delta.unionByName(spark.read.parquet(_slot(root, batch_id - 1)).select(*keys, "item_count"))
     summed = delta.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
-    current = summed.where(F.col("item_count") > 0).withColumn(BATCH, F.lit(batch_id))
-    write_replacing(current, _slot(root, batch_id))
-    return spark.read.parquet(_slot(root, batch_id)).select(*keys, "item_count")
+    write_replacing(summed.withColumn(BATCH, F.lit(batch_id)), _slot(root, batch_id))
+    return spark.read.parquet(_slot(root, batch_id)).where("item_count > 0").select(*keys, "item_count")
 
 
 def start_detection_stream(stream: DataFrame, tables: DetectionTables, locations: DataFrame,
@@ -201,14 +190,14 @@ def start_detection_stream(stream: DataFrame, tables: DetectionTables, locations
 
 def current_detections(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     """The deduplicated table: for every id the best copy in the change log."""
-    log = spark.read.parquet(tables.log).select(*DETECTION_COLUMNS)
+    log = _log(spark, tables).select(*DETECTION_COLUMNS)
     return keep_first_per_key(log, "detection_oid", list(SURVIVOR_ORDER))
 
 
 def _latest_slot(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     slots = spark.read.parquet(root)
     latest = slots.agg(F.max(BATCH)).scalar()
-    return slots.where(F.col(BATCH) == latest).select(*keys, "item_count")
+    return slots.where((F.col(BATCH) == latest) & (F.col("item_count") > 0)).select(*keys, "item_count")
 
 
 def current_counts(spark: SparkSession, tables: DetectionTables) -> DataFrame:
@@ -254,18 +243,19 @@ COMPACTED_BATCH = -1
 
 
 def compact_tables(spark: SparkSession, source: DetectionTables, target: DetectionTables) -> DetectionTables:
-    """Copy a stopped stream's tables into ``target`` with the change log reduced to one row per id.
+    """Copy a stopped stream's tables into ``target`` with the earlier change log reduced to one row per id.
 
     The reduced log is stored as batch ``-1``, an id no micro-batch uses, so
-    look-ups of earlier versions still find every id while later batches, and
-    a replay of the last one, write their own partitions beside it. Both count
+    look-ups of earlier versions still find every id. The last batch keeps its
+    own partition, since the stream may replay it. Both count
     slots are copied as they are. Restart the stream with ``target`` and the
     same checkpoint; ``source`` is left untouched.
     """
-    log = spark.read.parquet(source.log).select(*DETECTION_COLUMNS)
-    current = keep_first_per_key(log, "detection_oid", list(SURVIVOR_ORDER))
-    compacted = current.select("*", F.lit(True).alias("__seen_before"), F.lit(COMPACTED_BATCH).alias(BATCH))
-    write_partitions_replacing(compacted, target.log, [BATCH])
+    log = _log(spark, source)
+    last = log.agg(F.max(BATCH)).scalar()
+    earlier = keep_first_per_key(log.where(F.col(BATCH) < last).select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
+    compacted = earlier.withColumn(BATCH, F.lit(COMPACTED_BATCH).cast("long"))
+    write_partitions_replacing(compacted.unionByName(log.where(F.col(BATCH) == last)), target.log, [BATCH])
     for folder in ("counts", "hourly_counts"):
         slots = spark.read.parquet(getattr(source, folder))
         slots.write.mode("overwrite").partitionBy(SLOT).parquet(getattr(target, folder))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline.plans import incremental as inc
 from sightline.plans.daily import write_daily_ranking
 from sightline.plans.top_items import item_counts
+from sightline.sources.storage import write_replacing
 
 DDL = ("detection_oid bigint, geographical_location_oid bigint, item_name string, "
        "detected_at timestamp, received_at timestamp, confidence double")
@@ -62,6 +64,27 @@ def test_daily_overwrite_replaces_only_recomputed_days(spark, scratch):
     assert rows == Counter({(1, date(2026, 4, 1), 1, "a", 1): 1, (1, date(2026, 4, 2), 1, "b", 2): 1})
 
 
+def test_a_recomputed_day_without_rows_disappears(spark, scratch):
+    path = f"{scratch}/daily"
+    write_daily_ranking(spark, log(spark, [(1, 1, "b", T1, T1, 0.5), (2, 1, "c", T2, T2, 0.5)]), path)
+    # A copy that sorts first moves id 1 from the second to the first of April.
+    moved = log(spark, [(1, 1, "b", T1, T1, 0.5), (1, 1, "a", T0, T1, 0.5), (2, 1, "c", T2, T2, 0.5)])
+    for _ in range(2):
+        table = write_daily_ranking(spark, moved, path, 10, "2026-04-01", "2026-04-02")
+        assert Counter(tuple(r) for r in table.collect()) == Counter({
+            (1, date(2026, 4, 1), 1, "a", 1): 1, (1, date(2026, 4, 3), 1, "c", 1): 1})
+
+
+def test_a_failed_run_leaves_the_earlier_output(spark, scratch):
+    path = f"{scratch}/output"
+    write_replacing(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        write_replacing(spark.range(9).select(F.expr("if(id > 7, raise_error('stopped'), id)").cast("long").alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    write_replacing(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_stored_table_is_partitioned_by_delivery(spark, scratch):
     table = f"{scratch}/stored"
     inc.merge_new_detections(spark, table, log(spark, STORED), "initial")

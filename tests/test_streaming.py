@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from sightline.operators.dedupe import dedupe_detections
 from sightline.plans.top_items import item_counts, top_items_per_location
 from sightline.streaming import detections as st
@@ -75,11 +78,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     tables = st.DetectionTables(f"{scratch}/tables")
     dim = spark.createDataFrame([(1, "P", 0)], LOC_DDL)
     sink = st.DetectionSink(tables, dim, x=2)
-    ddl = DDL + ", __changed boolean, __seen_before boolean"
-    first = spark.createDataFrame([(1, 1, "b", T, T, 0.5, True, False), (2, 1, "b", T, T, 0.5, True, False)], ddl)
+    first = spark.createDataFrame([(1, 1, "b", T, T, 0.5), (2, 1, "b", T, T, 0.5)], DDL)
     # id 1 improves to item "a"; id 2 only received a replay; id 3 is new.
-    second = spark.createDataFrame([(1, 1, "a", T, T + H, 0.5, True, True), (2, 1, "b", T, T, 0.5, False, True),
-                                    (3, 1, "c", T, T, 0.5, True, False)], ddl)
+    second = spark.createDataFrame([(1, 1, "a", T, T + H, 0.5), (2, 1, "b", T, T, 0.5), (3, 1, "c", T, T, 0.5)], DDL)
     sink(first, 0)
     sink(second, 1)
     once = bag(st.current_counts(spark, tables))
@@ -96,7 +97,9 @@ def test_compacted_tables_continue_the_stream(spark, scratch):
         land(spark, landing, rows)
         st.start_detection_stream(st.detection_stream(spark, landing, 1), tables, dim, checkpoint, x=2).awaitTermination()
     compacted = st.compact_tables(spark, tables, st.DetectionTables(f"{scratch}/compacted"))
-    assert spark.read.parquet(compacted.log).count() == st.current_detections(spark, tables).count()
+    assert bag(st.current_detections(spark, compacted)) == bag(st.current_detections(spark, tables))
+    reduced = spark.read.parquet(compacted.log).where("batch = -1")
+    assert reduced.count() == reduced.select("detection_oid").distinct().count() == 3
     # After compaction id 2 improves (location 0 sorts first), so its old version must be found in the compacted log.
     later = WAVES[2] + [(2, 0, "a", T, T + 2 * H, 0.5)]
     land(spark, landing, later)
@@ -104,3 +107,36 @@ def test_compacted_tables_continue_the_stream(spark, scratch):
     everything = spark.createDataFrame([r for wave in WAVES[:2] for r in wave] + later, DDL)
     assert bag(st.current_detections(spark, compacted)) == bag(dedupe_detections(everything))
     assert bag(st.current_counts(spark, compacted)) == bag(item_counts(everything))
+
+
+def test_the_last_batch_can_be_replayed_after_compaction(spark, scratch):
+    tables = st.DetectionTables(f"{scratch}/tables")
+    dim = spark.createDataFrame([(1, "P", 0)], LOC_DDL)
+    waves = [spark.createDataFrame([(1, 1, "b", T, T, 0.5)], DDL),
+             spark.createDataFrame([(1, 1, "a", T, T, 0.5), (2, 1, "c", T, T, 0.5)], DDL)]
+    for batch_id, rows in enumerate(waves):
+        st.DetectionSink(tables, dim)(rows, batch_id)
+    compacted = st.compact_tables(spark, tables, st.DetectionTables(f"{scratch}/compacted"))
+    st.DetectionSink(compacted, dim)(waves[1], 1)
+    assert bag(st.current_counts(spark, compacted)) == Counter({(1, "a", 1): 1, (1, "c", 1): 1})
+
+
+def test_retracting_the_last_on_time_row_empties_the_hours(spark, scratch):
+    # The copy that sorts first arrived three hours late, so it replaces the only on-time row.
+    waves = [[(1, 1, "b", T, T, 0.5)], [(1, 1, "a", T, T + 3 * H, 0.5)]]
+    tables, _ = run(spark, scratch, waves)
+    assert bag(st.current_hourly_counts(spark, tables)) == Counter()
+    assert bag(st.current_counts(spark, tables)) == Counter({(1, "a", 1): 1})
+
+
+def test_an_empty_first_file_does_not_stop_the_stream(spark, scratch):
+    tables, _ = run(spark, scratch, [[], WAVES[0]])
+    assert bag(st.current_counts(spark, tables)) == bag(item_counts(spark.createDataFrame(WAVES[0], DDL)))
+
+
+def test_a_missing_slot_is_an_error(spark, scratch):
+    sink = st.DetectionSink(st.DetectionTables(f"{scratch}/tables"), spark.createDataFrame([(1, "P", 0)], LOC_DDL))
+    rows = spark.createDataFrame(WAVES[0], DDL)
+    sink(rows, 0)
+    with pytest.raises(AnalysisException):
+        sink(rows, 2)
