@@ -189,3 +189,16 @@ def test_toxicity_of_unseen_texts(spark):
     assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(2000, 2080)) >= 76
     assert 0 <= scores[1] == scores[5] < 0.5
     assert 0 < fit([], []).weights[-1] + 1 <= 1
+
+
+def test_groups_of_texts_whose_sketches_differ_in_length(spark):
+    """Sizes on both sides of 64, 128 and 256 shingles, above and below the similarity that links."""
+    rows, expected = [], {}
+    for size in (68, 132, 262):
+        words = [f"w{size}x{i}" for i in range(size + 4)]
+        for doc_id, kept in ((size * 10, size), (size * 10 + 1, size - 8), (size * 10 + 2, size * 3 // 4)):
+            rows.append((doc_id, " ".join(words[:kept + 4])))
+            linked = 100 * kept >= 80 * size or 100 * kept >= 80 * (size - 8)
+            expected[doc_id] = size * 10 if linked else doc_id
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
