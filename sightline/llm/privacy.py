@@ -3,9 +3,10 @@
 Mail addresses, IP addresses, card numbers and phone numbers are found by their
 shape. Masking them is not enough where the words around them are telling: if most
 documents with an unusual word also mention one address, the word discloses the
-address. For every word near a protected value, the corpus says how many documents
-have the word, and how many of them mention the value near it. A word that makes a
-value likely is reported as well, so that it can be generalised or removed.
+address. For every word of a document with a protected value, the corpus says how many
+documents have the word, and how many of them mention the value. A word that makes a
+value likely is reported in all documents, also in those without the value, so that it
+can be generalised or removed.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sightline.llm.membership import bit_filter, may_contain
-from sightline.llm.shingles import slices, words
+from sightline.llm.membership import bit_filter, exact_filters, is_member, may_contain
+from sightline.llm.shingles import mixed, slices, words
 from sightline.sources.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of a protected value that may disclose it.
-CONTEXT_WORDS = 8
-#: A word discloses a value that at least this share of the word's documents mention near it, in this many documents or more.
+#: A word discloses a value that at least this share of the word's documents mention, in this many documents or more.
 DISCLOSED, SUPPORT = 0.5, 3
+#: Pairs of entities and words that are summed in one go.
+PAIRS_AT_ONCE = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,7 +39,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
-_BEFORE = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,86 +74,152 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _word_hashes(values: list[str]) -> np.ndarray:
+def _entities(text: str, kind: str, start: int, end: int) -> tuple[str, ...]:
+    """What a word may disclose about a protected value."""
+    return (f"{kind} {text[start:end]}".replace(" ", "-"),)
+
+
+def _hashes(values: list[str]) -> np.ndarray:
     """Each value's hash as a word of its own."""
     encoded = pa.array(values, pa.string())
     hashes = [words(data, offsets).hashes for _, _, data, offsets in slices(encoded)]
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
 
 
-def _near(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Places of the words around a span. Words are looked for within 400 characters."""
-    before = [m.span() for m in _BEFORE.finditer(text, max(0, start - 400), start)]
-    after = [m.span() for m in _BEFORE.finditer(text, end, end + 400)]
-    whole = [(a, b) for a, b in before if a == 0 or text[a - 1].isspace()]
-    yield from (s for s in whole[-CONTEXT_WORDS:] if s[1] < start)
-    yield from [s for s in after if s[0] > end and s[1] < end + 400][:CONTEXT_WORDS]
+def _found_entities(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the text and hash of each entity in ``texts``, once per text."""
+    own = [sorted({e for span in personal_spans(t) for e in _entities(t, *span)}) if t else [] for t in texts]
+    return np.repeat(np.arange(len(own)), [len(e) for e in own]), _hashes([e for entities in own for e in entities])
 
 
-def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("value", pa.int64()), ("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+def _count_entities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each entity, how many of a batch's documents have it."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        spans = [personal_spans(t) for t in texts]
-        around = [[(text[a:b].replace(" ", "-"), text[c:d], c, d) for _, a, b in own for c, d in _near(text, a, b)]
-                  for text, own in zip(texts, spans)]
-        flat = [x for own in around for x in own]
-        values, terms = (_word_hashes([x[i] for x in flat]).view(np.int64).tolist() for i in (0, 1))
-        hashed, at = [], 0
-        for own in around:
-            hashed.append([{"value": v, "word": w, "start": x[2], "end": x[3]}
-                           for x, v, w in zip(own, values[at:], terms[at:])] if own else [])
-            at += len(own)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([[dict(zip(("kind", "start", "end"), s)) for s in own] for own in spans], pa.list_(span)),
-             pa.array(hashed, pa.list_(near))], ["doc_id", "spans", "near"])
+        hashes, times = np.unique(_found_entities(batch.column(0).to_pylist())[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["entity", "entity_documents"])
+
+
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the text and hash of each distinct word of the texts, in order of the texts."""
+    found = words(data, offsets)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))
+    first = np.sort(np.unique(found.hashes ^ mixed(text.astype(np.uint64)), return_index=True)[1])
+    return text[first], found.hashes[first]
+
+
+def _pair_words(recurring: np.ndarray) -> object:
+    """For each recurring entity and each word, how many documents have both, summed over part of a batch."""
+    def summed(entities: list[np.ndarray], terms: list[np.ndarray]) -> pa.RecordBatch:
+        entity, word = np.concatenate(entities), np.concatenate(terms)
+        _, first, times = np.unique(word ^ mixed(entity), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(entity[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(times)], ["entity", "word", "both"])
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, entities = _found_entities(batch.column(0).to_pylist())
+            keep = may_contain(recurring, entities)
+            having, bounds = np.unique(text[keep], return_index=True)
+            own = np.split(entities[keep], bounds[1:])
+            waiting: tuple[list, list] = ([], [])
+            size = 0
+            for first, last, data, offsets in slices(batch.column(0).take(pa.array(having))):
+                of, terms = _distinct_words(data, offsets)
+                cuts = np.searchsorted(of, np.arange(last - first + 1))
+                for i in range(last - first):
+                    for entity in own[first + i]:
+                        waiting[1].append(terms[cuts[i]:cuts[i + 1]])
+                        waiting[0].append(np.full(len(waiting[1][-1]), entity))
+                        size += len(waiting[1][-1])
+                        if size >= PAIRS_AT_ONCE:
+                            yield summed(*waiting)
+                            waiting, size = ([], []), 0
+            if size:
+                yield summed(*waiting)
+    return pair
 
 
 def _count_words(wanted: np.ndarray) -> object:
-    """For each wanted word, how many of a task's documents have it."""
+    """For each wanted word, how many documents of a batch have it."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals: Counter = Counter()
             for _, _, data, offsets in slices(batch.column(0)):
-                found = words(data, offsets)
-                keep = may_contain(wanted, found.hashes)
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))[keep]
-                pairs = np.unique(np.stack([text.astype(np.uint64), found.hashes[keep]]), axis=1)
-                hashes, times = np.unique(pairs[1], return_counts=True)
+                found = _distinct_words(data, offsets)[1]
+                hashes, times = np.unique(found[may_contain(wanted, found)], return_counts=True)
                 totals.update(dict(zip(hashes.view(np.int64).tolist(), times.tolist())))
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())],
-                                             ["word", "documents"])
+                                             ["word", "word_documents"])
     return count
 
 
+def _clear(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[str, int, int]]) -> np.ndarray:
+    """Which of the places from ``starts`` to ``ends`` touch none of the spans."""
+    if not spans:
+        return np.ones(len(starts), dtype=bool)
+    begins, stops = np.array(sorted(s[1:] for s in spans)).T
+    reach = np.concatenate([[0], np.maximum.accumulate(stops)])
+    return reach[np.searchsorted(begins, ends)] <= starts
+
+
+def _find(telling: list[np.ndarray]) -> object:
+    """Personal data and all places of telling words."""
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, out = batch.column(1), []
+            for first, last, data, offsets in slices(texts):
+                found = words(data, offsets)
+                keep = np.flatnonzero(is_member(telling, found.hashes))
+                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                cuts = np.searchsorted(keep, found.bounds)
+                for i, text in enumerate(texts.slice(first, last - first).to_pylist()):
+                    spans = personal_spans(text or "")
+                    own = keep[cuts[i]:cuts[i + 1]]
+                    starts, ends = (characters[x[own]] - characters[offsets[i]] for x in (found.starts, found.stops))
+                    clear = _clear(starts, ends, spans)
+                    spans += [("term", a, b) for a, b in zip(starts[clear].tolist(), ends[clear].tolist())]
+                    out.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "spans"])
+    return find
+
+
+def _discloses(both: Column, entity: Column, word: Column, disclosed: float, support: int) -> Column:
+    """Whether a word discloses an entity, from the numbers of documents with both, the entity and the word."""
+    return (both >= support) & (both >= word * disclosed)
+
+
+def telling_words(texts: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
+    """Hashes of the words of the column ``text`` that disclose an entity, and of other words that were considered."""
+    spark = texts.sparkSession
+    entities = materialize(texts.mapInArrow(_count_entities, "entity long, entity_documents long").groupBy("entity").agg(
+        F.sum("entity_documents").alias("entity_documents")).where("entity_documents > 1"), spark, "entities")
+    rule = (F.col("both"), F.col("entity_documents"))
+    # A word is in no fewer documents than it shares with the entity. If it would not be telling even then, it need not be counted.
+    pairs = materialize(
+        texts.mapInArrow(_pair_words(bit_filter(entities, "entity")), "entity long, word long, both long")
+        .groupBy("entity", "word").agg(F.sum("both").alias("both")).where("both > 1").join(entities, "entity")
+        .where(_discloses(*rule, F.col("both"), disclosed, support)), spark, "word-entities")
+    counts = materialize(texts.mapInArrow(_count_words(bit_filter(pairs, "word")), "word long, word_documents long")
+                         .groupBy("word").agg(F.sum("word_documents").alias("word_documents")), spark, "word-counts")
+    telling = materialize(pairs.join(counts, "word").where(_discloses(*rule, F.col("word_documents"), disclosed, support))
+                          .select("word").distinct(), spark, "telling-words")
+    return telling, counts.select("word").join(telling, "word", "left_anti")
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        disclosed: float = DISCLOSED, support: int = SUPPORT) -> DataFrame:
     """One row per document: ``key`` and ``spans``, structs of ``kind``, ``start`` and ``end`` in characters.
 
     Spans of the kinds ``email``, ``ip``, ``card`` and ``phone`` come first, in this
-    order and by start, then those of kind ``term``: words that disclose a value
-    near them. A null text counts as empty; repeated rows are reported, and counted, each.
+    order and by start, then those of kind ``term``: telling words, wherever they
+    occur. A null text counts as empty; repeated rows are reported, and counted, each.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = materialize(rows.mapInArrow(
-        _find, "doc_id long, spans array<struct<kind:string,start:int,end:int>>, "
-               "near array<struct<value:long,word:long,start:int,end:int>>")
-        .withColumn("row", F.monotonically_increasing_id()), spark, "personal-data")
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    together = near.select("row", "value", "word").distinct().groupBy("value", "word").agg(
-        F.count("*").alias("both")).where(F.col("both") >= support)
-    together = materialize(together, spark, "word-values")
-    counts = rows.select("text").mapInArrow(_count_words(bit_filter(together, "word")), "word long, documents long") \
-        .groupBy("word").agg(F.sum("documents").alias("documents"))
-    telling = together.join(counts, "word").where(F.col("both") >= F.col("documents") * disclosed).select("value", "word")
-    terms = (near.join(telling, ["value", "word"]).groupBy("row")
-             .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    named = F.transform("terms", lambda s: F.struct(F.lit("term").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    clear = F.filter(named, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.join(terms, "row", "left").select(
-        F.col("doc_id").alias(key), F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", clear)).alias("spans"))
+    telling = exact_filters(*telling_words(rows.select("text"), disclosed, support), "word")
+    return rows.mapInArrow(_find(telling), "doc_id long, spans array<struct<kind:string,start:int,end:int>>") \
+        .withColumnRenamed("doc_id", key)
 
 
 def masked(text: str | Column, spans: str | Column) -> Column:

@@ -6,12 +6,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sightline.llm.components import connected_components
 from sightline.llm.credentials import find_secrets
 from sightline.llm.decontamination import contained_items
+from sightline.llm.membership import exact_filters, is_member
 from sightline.llm.mixing import draw_shards, mix_report, mixed_documents, permuted, source_targets
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards, slot_owners
@@ -127,6 +129,22 @@ def test_personal_data_and_telling_words(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_telling_words_are_found_everywhere(spark):
+    # Made-up personal data. The word is far from the address, and one document has it without the address.
+    rows = [(i, f"Zorblax é {words(i, 100)} a.b@mail.example.com") for i in range(1, 6)]
+    rows += [(6, "é zorblax it is, ZORBLAX"), *((i, words(i, 20)) for i in range(7, 40))]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s["kind"], s["start"], s["end"]) for s in found[6]] == [("term", 0, 1), ("term", 2, 9), ("term", 17, 24)]
+    assert all(("term", 0, 7) in {tuple(s) for s in found[i]} for i in range(1, 6))
+
+
+def test_exact_filters_sort_out_mistaken_keys(spark):
+    members, others = ([(i << 40) + j for i in range(1, 50)] for j in (1, 2))
+    filters = exact_filters(*(spark.createDataFrame([(k,) for k in keys], "key long") for keys in (members, others)), "key")
+    assert len(filters) > 1
+    assert is_member(filters, np.array(members, np.uint64)).all() and not is_member(filters, np.array(others, np.uint64)).any()
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
     assert source_targets([100, 100, 0], [3, 1, 2], 1.5, 2.0) == [200.0, 100.0, 0.0]
     drawn = draw_shards([50, 0, 7], shard_slots=10)
