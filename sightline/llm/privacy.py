@@ -3,14 +3,21 @@
 Mail addresses, IP addresses, card numbers and phone numbers are found by their
 shape. Masking them is not enough where the words around them are telling: if most
 documents with an unusual word also mention one address, the word discloses the
-address. For every word of a document with a protected value, the corpus says how many
-documents have the word, and how many of them mention the value. A word that makes a
-value likely is reported in all documents, also in those without the value, so that it
-can be generalised or removed.
+address. A word may also disclose a part that many values share, such as a mail domain
+or the first digits of a number, or that there is a value of some kind. All these are
+called entities here.
+
+The corpus says how many documents have a word, an entity, and both. A word is telling
+if it gives away a good part of the information that an entity holds, and if the corpus
+bears this out: the information that the two have in common, summed over all documents,
+must exceed what it takes to name one of all pairs of documents. Telling words are
+reported in all documents, also in those without the entity, so that they can be
+generalised or removed.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -27,8 +34,8 @@ from sightline.llm.shingles import mixed, slices, words
 from sightline.sources.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: A word discloses a value that at least this share of the word's documents mention, in this many documents or more.
-DISCLOSED, SUPPORT = 0.5, 3
+#: A word discloses an entity if it gives away at least this share of the entity's information.
+DISCLOSED = 0.5
 #: Pairs of entities and words that are summed in one go.
 PAIRS_AT_ONCE = 1_000_000
 
@@ -75,8 +82,21 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _entities(text: str, kind: str, start: int, end: int) -> tuple[str, ...]:
-    """What a word may disclose about a protected value."""
-    return (f"{kind} {text[start:end]}".replace(" ", "-"),)
+    """What a word may disclose about a protected value: its kind, the part it shares with others, and the value.
+
+    The shared part is a mail domain, the first three parts of an IP address, the six
+    digits of a card's issuer, or a phone number without its last seven digits.
+    """
+    value = text[start:end]
+    if kind == "email":
+        value = value.lower()
+        shared = value.partition("@")[2]
+    elif kind == "ip":
+        shared = value.rpartition(".")[0]
+    else:
+        value = _NO_DIGIT.sub("", value)
+        shared = value[:6] if kind == "card" else value[:-7]
+    return kind, f"{kind}:{shared}:", f"{kind}={value}"
 
 
 def _hashes(values: list[str]) -> np.ndarray:
@@ -185,31 +205,42 @@ def _find(telling: list[np.ndarray]) -> object:
     return find
 
 
-def _discloses(both: Column, entity: Column, word: Column, disclosed: float, support: int) -> Column:
-    """Whether a word discloses an entity, from the numbers of documents with both, the entity and the word."""
-    return (both >= support) & (both >= word * disclosed)
+def _discloses(both: Column, entity: Column, word: Column, documents: int, disclosed: float) -> Column:
+    """Whether a word discloses an entity, from the numbers of documents with both, the entity, the word, and of all."""
+    def bits(found: Column, having: Column, of: Column) -> Column:
+        return F.when(found > 0, found * F.log2(found * float(documents) / (having * of.cast("double")))).otherwise(0.0)
+
+    without_entity, without_word = documents - entity, documents - word
+    common = (bits(both, entity, word) + bits(entity - both, entity, without_word)
+              + bits(word - both, without_entity, word) + bits(without_word - entity + both, without_entity, without_word))
+    given = F.log2(both * float(documents) / (entity * word.cast("double")))
+    return (given > 0) & (given >= disclosed * F.log2(documents / entity)) & (common > 2 * math.log2(max(documents, 1)))
 
 
-def telling_words(texts: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
+def telling_words(texts: DataFrame, disclosed: float = DISCLOSED) -> tuple[DataFrame, DataFrame]:
     """Hashes of the words of the column ``text`` that disclose an entity, and of other words that were considered."""
     spark = texts.sparkSession
     entities = materialize(texts.mapInArrow(_count_entities, "entity long, entity_documents long").groupBy("entity").agg(
         F.sum("entity_documents").alias("entity_documents")).where("entity_documents > 1"), spark, "entities")
-    rule = (F.col("both"), F.col("entity_documents"))
+    documents = texts.count()
+
+    def telling_if(word_documents: str) -> Column:
+        return _discloses(F.col("both"), F.col("entity_documents"), F.col(word_documents), documents, disclosed)
+
     # A word is in no fewer documents than it shares with the entity. If it would not be telling even then, it need not be counted.
     pairs = materialize(
         texts.mapInArrow(_pair_words(bit_filter(entities, "entity")), "entity long, word long, both long")
         .groupBy("entity", "word").agg(F.sum("both").alias("both")).where("both > 1").join(entities, "entity")
-        .where(_discloses(*rule, F.col("both"), disclosed, support)), spark, "word-entities")
+        .where(telling_if("both")), spark, "word-entities")
     counts = materialize(texts.mapInArrow(_count_words(bit_filter(pairs, "word")), "word long, word_documents long")
                          .groupBy("word").agg(F.sum("word_documents").alias("word_documents")), spark, "word-counts")
-    telling = materialize(pairs.join(counts, "word").where(_discloses(*rule, F.col("word_documents"), disclosed, support))
+    telling = materialize(pairs.join(counts, "word").where(telling_if("word_documents"))
                           .select("word").distinct(), spark, "telling-words")
     return telling, counts.select("word").join(telling, "word", "left_anti")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                       disclosed: float = DISCLOSED, support: int = SUPPORT) -> DataFrame:
+                       disclosed: float = DISCLOSED) -> DataFrame:
     """One row per document: ``key`` and ``spans``, structs of ``kind``, ``start`` and ``end`` in characters.
 
     Spans of the kinds ``email``, ``ip``, ``card`` and ``phone`` come first, in this
@@ -217,7 +248,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     occur. A null text counts as empty; repeated rows are reported, and counted, each.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    telling = exact_filters(*telling_words(rows.select("text"), disclosed, support), "word")
+    telling = exact_filters(*telling_words(rows.select("text"), disclosed), "word")
     return rows.mapInArrow(_find(telling), "doc_id long, spans array<struct<kind:string,start:int,end:int>>") \
         .withColumnRenamed("doc_id", key)
 

@@ -138,6 +138,16 @@ def test_telling_words_are_found_everywhere(spark):
     assert all(("term", 0, 7) in {tuple(s) for s in found[i]} for i in range(1, 6))
 
 
+def test_words_that_disclose_what_values_share(spark):
+    # Made-up personal data. No address occurs twice, but "acme" goes with one domain and "reach" with any address.
+    rows = [(i, f"{words(i, 20)} acme reach u{i}@one.example.com") for i in range(10)]
+    rows += [(i, f"{words(i, 20)} reach u{i}@d{i}.example.com") for i in range(10, 20)]
+    rows += [(i, f"{words(i, 20)} the end") for i in range(20, 100)]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    terms = {i: {t[s["start"]:s["end"]] for s in found[i] if s["kind"] == "term"} for i, t in rows}
+    assert terms[3] == {"acme", "reach"} and terms[13] == {"reach"} and not terms[50]
+
+
 def test_exact_filters_sort_out_mistaken_keys(spark):
     members, others = ([(i << 40) + j for i in range(1, 50)] for j in (1, 2))
     filters = exact_filters(*(spark.createDataFrame([(k,) for k in keys], "key long") for keys in (members, others)), "key")
