@@ -63,7 +63,8 @@ class Stretches:
         at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
         whole = np.ones(len(at) + MATCH_BYTES, dtype=bool)
         for back in range(1, MATCH_BYTES):
-            whole[np.maximum(offsets[1:] - back, 0)] = False
+            ends = offsets[1:] - back
+            whole[ends[ends >= 0]] = False
         strings = np.flatnonzero(whole[:len(at)])
         if not len(strings):
             return

@@ -18,7 +18,7 @@ from sightline.llm.mixing import draw_shards, mix_report, mixed_documents, permu
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards, slot_owners
 from sightline.llm.privacy import find_personal_data, masked
-from sightline.llm.repeats import without_repeats
+from sightline.llm.repeats import Stretches, without_repeats
 from sightline.llm.token_files import END_ID, documents_in, read_documents, read_sequences, write_token_files
 from sightline.llm.toxicity import fit, toxicity
 
@@ -88,6 +88,19 @@ def test_repeats_match_a_scan_of_all_strings(docs, texts, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_strings_at_the_start_after_an_empty_text():
+    data = np.frombuffer(words(8, 200).encode()[:500], np.uint8)
+    found = Stretches(data, np.array([0, 0, 500]))
+    assert found.first[0] == 0 and found.last[-1] == 400 and set(found.text) == {1}
+
+
+def test_repeats_after_an_empty_first_row(spark):
+    passage = words(9, 60)[:150]
+    rows = [(1, ""), (2, passage + words(10, 50)), (3, passage + words(11, 50))]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 150}
+
+
 def test_contained_items(spark, docs, texts, empty):
     inside = " ".join(texts[12].split()[20_000:20_030])
     changed = " ".join([*texts[12].split()[500:540], "other", "words"])
