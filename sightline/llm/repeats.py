@@ -19,6 +19,9 @@ match are left out first:
 * The remaining stretches, where a repeated passage begins or ends, are cut into
   pieces whose strings share 69 bytes. Pieces with the same shared bytes go to one
   task, which builds a suffix array of their strings.
+* Where very many stretches have one anchor, as at the edges of a licence text that many
+  documents hold, they are cut into single strings, so that only equal strings go to
+  one task. Each range of texts sends a string once, from its first place there.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ MATCH_BYTES = 100
 ANCHOR_BYTES = 32
 #: Strings of a stretch that go into one piece.
 PIECE_STRINGS = 32
-#: Pieces that enter one suffix array, unless more of them share their bytes.
+#: Pieces that enter one suffix array. Stretches of an anchor that has more of them are cut into single strings.
 ARRAY_PIECES = 4000
 
 
@@ -114,13 +117,40 @@ def _first_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["place"])
 
 
-def _pieces(anchors: np.ndarray, places: np.ndarray) -> object:
-    """Cut the stretches at the wanted places into pieces, counted from their anchors."""
+def _single_strings(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, found: Stretches, own: np.ndarray) -> pa.RecordBatch:
+    """The strings of some stretches, each as a piece. One with an earlier copy among them has a null piece."""
+    counts = found.last[own] - found.first[own] + 1
+    text = np.repeat(found.text[own], counts)
+    first = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(found.first[own], counts)
+    hashes = found.hash_of(first, first + MATCH_BYTES)
+    doc_ids, versions = (rows.column(i).to_numpy(zero_copy_only=False)[text] for i in (0, 1))
+    start = first - offsets[text]
+    order = np.lexsort((start, versions, doc_ids, hashes))
+    hashes, doc_ids, versions, start, first = (x[order] for x in (hashes, doc_ids, versions, start, first))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    least = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    copy = (doc_ids != doc_ids[least]) | (versions != versions[least]) | (start != start[least])
+    # Copies need not meet, so they are spread by their place.
+    shared = np.where(copy, _place_keys(hashes, doc_ids, start), mixed(hashes))
+    keep, raw = np.flatnonzero(new | copy), data.tobytes()
+    pieces = [None if c else raw[a:a + MATCH_BYTES] for a, c in zip(first[keep].tolist(), copy[keep].tolist())]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shared[keep].view(np.int64)), pa.array(doc_ids[keep], pa.int64()), pa.array(versions[keep], pa.int32()),
+         pa.array(start[keep].astype(np.int32)), pa.array(pieces, pa.binary())], ["shared", "doc_id", "version", "start", "piece"])
+
+
+def _pieces(anchors: np.ndarray, places: np.ndarray, crowded: np.ndarray) -> object:
+    """Cut the stretches at the wanted places into pieces, counted from their anchors, or into strings at crowded anchors."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets, found in _each(batches):
             doc_ids = rows.column(0).to_numpy(zero_copy_only=False)[found.text]
             wanted = may_contain(places, _place_keys(found.contents, doc_ids, found.first - offsets[found.text]))
-            keep = np.flatnonzero(wanted & may_contain(anchors, found.anchors))
+            wanted &= may_contain(anchors, found.anchors)
+            single = wanted & may_contain(crowded, found.anchors)
+            if single.any():
+                yield _single_strings(rows, data, offsets, found, np.flatnonzero(single))
+            keep = np.flatnonzero(wanted & ~single)
             nearest, farthest = ((found.at - x)[keep] // PIECE_STRINGS for x in (found.last, found.first))
             counts = farthest - nearest + 1
             of = np.repeat(keep, counts)
@@ -176,7 +206,11 @@ def _match_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        waiting.append(batch)
+        copies = batch.filter(batch.column(4).is_null())
+        if len(copies):
+            stops = pa.array(copies.column(3).to_numpy() + np.int32(MATCH_BYTES))
+            yield pa.RecordBatch.from_arrays([*copies.columns[1:4], stops], ["doc_id", "version", "start", "stop"])
+        waiting.append(batch.filter(batch.column(4).is_valid()))
         table = pa.Table.from_batches(waiting)
         if len(table) >= ARRAY_PIECES:
             shared = table["shared"].to_numpy()
@@ -188,7 +222,12 @@ def _match_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 end = int(later[0]) if len(later) else done
                 yield matched(table.slice(at, end - at))
                 at = end
-            waiting = table.slice(done).to_batches()
+            table = table.slice(done)
+            if len(table) >= ARRAY_PIECES and all(len(p) == MATCH_BYTES for p in table["piece"].to_pylist()):
+                # Copies of one string: later ones need only its first place.
+                yield matched(table)
+                table = table.slice(0, 1)
+            waiting = table.to_batches()
     if waiting and sum(map(len, waiting)):
         yield matched(pa.Table.from_batches(waiting))
 
@@ -212,11 +251,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count("*").alias("n")), spark, "contents")
     copies = (stretches.join(contents.where("n > 1").select("content", "first"), "content")
               .where(F.struct("doc_id", "version", "start") > F.col("first")).select("doc_id", "version", "start", "stop"))
-    several = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    several = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("stretches")).where("contents > 1")
+    crowded = several.where(F.col("stretches") > ARRAY_PIECES)
     places = contents.join(several, "anchor").select("content", "first.doc_id", "first.start").mapInArrow(_first_places, "place long")
-    pieces = rows.mapInArrow(_pieces(bit_filter(several, "anchor"), bit_filter(places, "place")),
+    pieces = rows.mapInArrow(_pieces(bit_filter(several, "anchor"), bit_filter(places, "place"), bit_filter(crowded, "anchor")),
                              f"shared long, {place}, piece binary")
-    partly = pieces.repartition("shared").sortWithinPartitions("shared").mapInArrow(_match_pieces, f"{place}, stop int")
+    partly = pieces.repartition("shared").sortWithinPartitions("shared", "doc_id", "version", "start").mapInArrow(_match_pieces, f"{place}, stop int")
     return copies.unionByName(partly)
 
 

@@ -7,9 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from sightline.llm import repeats
 from sightline.llm.components import connected_components
 from sightline.llm.credentials import find_secrets
 from sightline.llm.decontamination import contained_items
@@ -72,7 +75,7 @@ def test_components_of_a_chain(spark):
     assert found == {**dict.fromkeys(range(10, 41), 10), 98: 98, 99: 98}
 
 
-def test_repeats_match_a_scan_of_all_strings(docs, texts, empty):
+def without_repeats_by_scan(texts: dict) -> dict:
     seen, expected = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -82,8 +85,12 @@ def test_repeats_match_a_scan_of_all_strings(docs, texts, empty):
                 gone[at:at + 100] = b"\1" * 100
             seen.add(data[at:at + 100])
         expected[i] = bytes(b for b, g in zip(data, gone) if not g)
+    return expected
+
+
+def test_repeats_match_a_scan_of_all_strings(docs, texts, empty):
     found = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(docs).collect()}
-    assert found == {**expected, None: b"no id"}
+    assert found == {**without_repeats_by_scan(texts), None: b"no id"}
     assert without_repeats(docs.unionByName(docs)).where("doc_id = 1 and n_removed = 0").count() == 2
     assert without_repeats(empty).count() == 0
 
@@ -101,6 +108,29 @@ def test_repeats_after_an_empty_first_row(spark):
     assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 150}
 
 
+def test_passage_in_many_surroundings(spark, monkeypatch):
+    passage = words(12, 100)
+    texts = {i: f"{words(100 + i, 30)} {passage} {words(200 + i, 30)}" for i in range(60)}
+    everything = np.full(1 << 20, 2**64 - 1, np.uint64)
+    rows = pa.record_batch([pa.array(texts), pa.array([0] * 60, pa.int32()), pa.array(texts.values())], ["doc_id", "version", "text"])
+    pieces = pa.Table.from_batches(repeats._pieces(everything, everything, everything)([rows]))
+    meeting = pieces.filter(pc.is_valid(pieces["piece"]))["shared"].to_pylist()
+    assert len(set(meeting)) == len(meeting)
+    monkeypatch.setattr(repeats, "ARRAY_PIECES", 10)
+    docs = spark.createDataFrame([*texts.items(), *texts.items()], "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(docs).collect()}
+    assert found == without_repeats_by_scan(texts)
+
+
+def test_many_copies_of_one_string(monkeypatch):
+    monkeypatch.setattr(repeats, "ARRAY_PIECES", 10)
+    n = 25
+    pieces = pa.table({"shared": [1] * n, "doc_id": range(n), "version": pa.array([0] * n, pa.int32()),
+                       "start": pa.array([0] * n, pa.int32()), "piece": [b"x" * 100] * n})
+    found = pa.Table.from_batches(repeats._match_pieces(pieces.to_batches(max_chunksize=4)))
+    assert sorted(found["doc_id"].to_pylist()) == list(range(1, n))
+
+
 def test_contained_items(spark, docs, texts, empty):
     inside = " ".join(texts[12].split()[20_000:20_030])
     changed = " ".join([*texts[12].split()[500:540], "other", "words"])
