@@ -25,16 +25,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity("text", queries.toxicity_model(spark, sf_dir)) < 0.5)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, as ids may be missing or occur twice."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, or any if none has an id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
-    leaked = contained_items(docs, queries.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaked = contained_items(rows, queries.table(spark, sf_dir, "benchmark"), key="row_key").select(F.col("doc_id").alias("row_key"))
+    return rows.join(leaked.distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

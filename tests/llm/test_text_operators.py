@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_leaked, drop_near_duplicates
 from sightline.llm import repeats
 from sightline.llm.components import connected_components
 from sightline.llm.credentials import find_secrets
@@ -69,6 +70,16 @@ def test_near_duplicates_match_pairwise_comparison(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_pipeline_stages_treat_rows_without_an_id_and_repeats(spark, scratch):
+    one, two, three = (words(i, 100) for i in (21, 22, 23))
+    rows = [(None, one), (4, one), (4, one), (5, two), (None, three), (None, three + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:200]) for r in kept) == [(0, three[:200]), (4, one[:200]), (5, two[:200])]
+    spark.createDataFrame([(1, " ".join(three.split()[20:60]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert [r["doc_id"] for r in drop_leaked(spark, docs.where("doc_id is null or doc_id = 5"), scratch).orderBy("doc_id").collect()] == [None, 5]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(10, 40)] + [(99, 98), (98, 99), (5, 5)], "a long, b long")
     found = dict(connected_components(links).collect())
