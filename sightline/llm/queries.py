@@ -17,6 +17,7 @@ from sightline.llm.mixing import mix_report
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards
 from sightline.llm.privacy import find_personal_data, personal_digest
+from sightline.llm.quality import fit_quality, judged, text_statistics
 from sightline.llm.repeats import without_repeats
 from sightline.llm.token_files import read_documents, write_token_files
 from sightline.llm.toxicity import ToxicityModel, fit_sample, toxicity
@@ -106,3 +107,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occurred earlier."""
     return without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What quality rules count in each document, and whether it passes them and the forest fitted to the labels."""
+    docs = table(spark, folder, "documents")
+    found = judged(text_statistics(docs), fit_quality(docs, table(spark, folder, "labels")))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

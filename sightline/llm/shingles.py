@@ -83,8 +83,8 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find and hash the words of the texts that lie in ``data`` at ``offsets``."""
+def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Words:
+    """Find the words of the texts that lie in ``data`` at ``offsets``, and hash them by their bytes' ``values``."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~_SPACES[data]
     cuts = offsets[1:-1]
@@ -94,7 +94,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     begins[split] = True
     ends[split] = True
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    return Words(rolling(data)(starts, stops), starts, stops, np.searchsorted(starts, offsets), data)
+    return Words(rolling(data, values)(starts, stops), starts, stops, np.searchsorted(starts, offsets), data)
 
 
 def shingles(found: Words) -> tuple[np.ndarray, np.ndarray]:
