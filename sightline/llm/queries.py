@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.llm.alignment import align_tokens, alignment_digest
 from sightline.llm.credentials import find_secrets, secret_digest
 from sightline.llm.decontamination import contained_items
 from sightline.llm.mixing import mix_report
@@ -30,9 +31,9 @@ SHARDS = [f"shard-{i:03d}" for i in range(256)]
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def tokenizer_file() -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The vocabulary file that documents are encoded with, in the folder ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +115,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = judged(text_statistics(docs), fit_quality(docs, table(spark, folder, "labels")))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common these matches are."""
+    return alignment_digest(align_tokens(spark, table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model")))
