@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sightline.sources.storage import materialize
 
 #: A block ends after so many characters or documents, or with a single longer text.
-BLOCK_CHARACTERS = 1 << 24
+BLOCK_CHARACTERS = 1 << 22
 BLOCK_DOCUMENTS = 1 << 16
 #: Pieces that are encoded in one go.
 ENCODED_PIECES = 1 << 15
