@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 from sightline.sources.storage import materialize
 
 #: A block ends after so many characters or documents, or with a single longer text.
-BLOCK_CHARACTERS = 1 << 22
+BLOCK_CHARACTERS = 1 << 21
 BLOCK_DOCUMENTS = 1 << 16
 #: Pieces that are encoded in one go.
-ENCODED_PIECES = 1 << 15
+ENCODED_PIECES = 1 << 13
 
 _PIECES = re.compile(r"(?<=\S)(?= \S)").split
 #: The place of the row that holds a block's bitmaps.
