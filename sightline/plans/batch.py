@@ -16,16 +16,25 @@ from sightline.operators import approx as ax
 from sightline.operators import dedupe as dd
 from sightline.operators import dimension as dm
 from sightline.operators import lookup as lk
+from sightline.operators import presence as pr
 from sightline.operators import profiles as pf
 from sightline.operators import quality as qa
 from sightline.operators import ranking as rk
+from sightline.operators import regions as rg
 from sightline.operators import timeseries as tsr
 from sightline.operators.coverage import filter_short_locations as filter_short
 from sightline.operators.coverage import location_coverage as coverage_of
 from sightline.operators.coverage import shortfall_report as shortfalls_of
 from sightline.plans import top_items as ti
 from sightline.sources.storage import fresh_folder, write_replacing
-from sightline.sources.tables import detections_in, location_updates_in, locations_in, table_path
+from sightline.sources.tables import (
+    detections_in,
+    location_regions_in,
+    location_updates_in,
+    locations_in,
+    region_tree_in,
+    table_path,
+)
 
 TOP_X = 10
 SALTS = 10
@@ -33,6 +42,9 @@ LARGE_X = 5000
 # The first and the last full week of the detection log, as [start, end) in UTC.
 FIRST_WEEK = ("2026-03-02", "2026-03-09")
 LAST_WEEK = ("2026-04-20", "2026-04-27")
+# The whole time that the log covers, and the first of its last 28 days.
+LOG_PERIOD = ("2026-03-02", "2026-04-27")
+TREND_START = "2026-03-30"
 
 
 def top_items_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,3 +394,38 @@ def location_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated detections per location and UTC hour of day, with each hour's share."""
     deduped = dd.surviving_columns(detections_in(spark, tables_dir), [LOCATION_ID, ITEM, "detected_at"])
     return pf.location_hourly_profile(deduped)
+
+
+def top_items_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most detected items of each region, with all regions below it."""
+    counts = ti.item_counts(detections_in(spark, tables_dir))
+    return rg.top_items_per_region(counts, location_regions_in(spark, tables_dir), region_tree_in(spark, tables_dir), TOP_X)
+
+
+def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dd.surviving_columns(detections_in(spark, tables_dir), [LOCATION_ID, ITEM, "detected_at"])
+
+
+def item_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections of an item at a location joined into visits, at gaps of up to five minutes."""
+    return pr.item_visits(_timed(spark, tables_dir))
+
+
+def items_seen_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items detected at one location within the same five minutes, and their lift over chance."""
+    return pr.items_seen_together(_timed(spark, tables_dir))
+
+
+def location_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's longest silence and its current one, with the detections to expect in such a time."""
+    return pr.location_silences(_timed(spark, tables_dir), *LOG_PERIOD)
+
+
+def location_item_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether an item's daily detections at a location rose or fell over the last four weeks."""
+    return pr.item_trend(_timed(spark, tables_dir), TREND_START, 28)
+
+
+def item_counts_by_name_at_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item counts under the name that the location had at the time."""
+    return dm.item_counts_by_name(_timed(spark, tables_dir), locations_in(spark, tables_dir), location_updates_in(spark, tables_dir))

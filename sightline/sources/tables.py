@@ -54,6 +54,17 @@ LOCATION_UPDATES_SCHEMA = (
     Field("changed_at", TIMESTAMPS, T.TimestampType(), True),
 )
 
+REGION_TREE_SCHEMA = (
+    Field("region_oid", INTEGRAL, T.LongType(), True),
+    Field("region_name", TEXT, T.StringType(), True),
+    Field("parent_region_oid", INTEGRAL, T.LongType(), True),
+)
+
+LOCATION_REGIONS_SCHEMA = (
+    Field("geographical_location_oid", INTEGRAL, T.LongType(), True),
+    Field("region_oid", INTEGRAL, T.LongType(), True),
+)
+
 
 def conform(df: DataFrame, fields: tuple[Field, ...], table: str) -> DataFrame:
     """Check ``df`` against ``fields`` and project it onto them.
@@ -139,3 +150,11 @@ def locations_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_updates_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_location_updates(spark, table_path(tables_dir, "location_updates"))
+
+
+def region_tree_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(table_path(tables_dir, "region_tree")), REGION_TREE_SCHEMA, "region_tree")
+
+
+def location_regions_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(table_path(tables_dir, "location_regions")), LOCATION_REGIONS_SCHEMA, "location_regions")
