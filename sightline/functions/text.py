@@ -1,4 +1,4 @@
-"""Item-name folding: Unicode NFC, surrounding white space removed, full lower case.
+"""Item-name folding: surrounding white space removed, full case folding, Unicode NFC.
 
 Spark has no Unicode normalization function, so folding runs as a vectorized
 pandas UDF (Arrow batches). Callers apply it to distinct spellings only, never
@@ -16,10 +16,14 @@ from pyspark.sql import types as T
 
 
 def fold_text(value: str | None) -> str | None:
-    """NFC form, leading and trailing white space stripped, then lower-cased."""
+    """Strip white space at both ends, decompose, fold the case and compose again.
+
+    Case folding makes spellings equal that differ in case alone, as ``Straße`` and
+    ``STRASSE``; a dotless ``ı`` stays a letter of its own.
+    """
     if value is None:
         return None
-    return unicodedata.normalize("NFC", value).strip().lower()
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFD", value.strip()).casefold())
 
 
 @F.pandas_udf(T.StringType())

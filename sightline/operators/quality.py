@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
@@ -54,6 +54,12 @@ def write_quarantine(detections: DataFrame, path: str) -> None:
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Both tables of :func:`write_quarantine`, with ``outcome``; either may be empty."""
+    columns = "detection_oid long, geographical_location_oid long, item_name string, detected_at timestamp, received_at timestamp"
+    return spark.read.schema(f"{columns}, confidence double, reject_reason string, outcome string").parquet(path)
+
+
 def duplicate_detection_report(detections: DataFrame) -> DataFrame:
     """Detection ids delivered more than once: copies, distinct rows, conflict flag, arrival span.
 

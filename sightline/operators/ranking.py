@@ -6,10 +6,10 @@ ascending with NULL last. Filtering ``rank <= k`` right after the window lets
 Catalyst plan a partial ``WindowGroupLimit`` before the shuffle, so even the
 hottest location ships at most ``k`` rows per map task.
 
-Above ``spark.sql.optimizer.windowGroupLimitThreshold`` Catalyst drops that
-partial limit. :func:`top_k_per_group` then cuts first within hash buckets of
-each group, which is exact because an item of a group's top ``k`` is also in
-the top ``k`` of its bucket.
+For large ``k`` Catalyst drops that partial limit, and a hot group would go to one
+task whole. With ``buckets``, :func:`top_k_per_group` cuts first within hash buckets
+of each group, which is exact because an item of a group's top ``k`` is also in the
+top ``k`` of its bucket. :func:`rank_items` ranks whole groups, over several tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import ITEM, LOCATION_ID, item_order
+from sightline.sources.storage import materialize
 
 RANK = "item_rank"
-DEFAULT_GROUP_LIMIT_THRESHOLD = 1000
 
 
 def _columns(names: Sequence[str] | str) -> list[str]:
@@ -36,24 +36,18 @@ def rank_within(df: DataFrame, group: Sequence[str] | str, order: Sequence[Colum
     return df.withColumn(rank_col, F.row_number().over(window))
 
 
-def _group_limit_threshold(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", None)
-    return int(value) if value else DEFAULT_GROUP_LIMIT_THRESHOLD
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str] | str, order: Sequence[Column], k: int,
-                    rank_col: str = RANK, spread_by: Sequence[str] | None = None,
-                    buckets: int = 16) -> DataFrame:
+                    rank_col: str = RANK, spread_by: Sequence[str] = (ITEM,), buckets: int | None = None) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1.
 
-    ``k <= 0`` gives an empty result. For ``k`` above the window group limit
-    threshold, ``spread_by`` names columns whose hash splits each group into
-    ``buckets`` parts that are cut to ``k`` before the final ranking.
+    ``k <= 0`` gives an empty result. With ``buckets``, the hash of the ``spread_by``
+    columns splits each group into so many parts, which are cut to ``k`` before the
+    final ranking; use it where ``k`` is in the thousands.
     """
     group = _columns(group)
     if k <= 0:
         return rank_within(df, group, order, rank_col).where(F.lit(False))
-    if spread_by and k > _group_limit_threshold(df):
+    if buckets:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)).alias("__bucket")
         pre = rank_within(df.withColumn("__bucket", bucket), [*group, "__bucket"], order, "__pre")
         df = pre.where(F.col("__pre") <= k).drop("__pre", "__bucket")
@@ -69,13 +63,25 @@ def top_k_with_ties(df: DataFrame, group: Sequence[str] | str, order: Sequence[C
 
 
 def rank_items(counts: DataFrame, group: str = LOCATION_ID) -> DataFrame:
-    """Full ranking of every item within each location by count, without a cut."""
-    return rank_within(counts, group, item_order())
+    """Full ranking of every item within each location by count, without a cut.
+
+    The rows are dealt out in ranking order, so a large location lies in several parts.
+    Each part is numbered on its own and goes on where the location's parts before it
+    end. The parts are written to shared storage, which fixes them for both steps.
+    """
+    dealt = counts.repartitionByRange(F.col(group), *item_order()).withColumn("part", F.spark_partition_id())
+    parts = materialize(dealt, counts.sparkSession, "ranked-parts")
+    before = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy(F.col(group).alias("of"), F.col("part").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+               .select("of", "at", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    numbered = rank_within(parts, [group, "part"], item_order())
+    joined = numbered.join(offsets, F.col(group).eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
+    return joined.select(*counts.columns, (F.col(RANK) + F.col("offset")).cast("int").alias(RANK))
 
 
-def top_items(counts: DataFrame, k: int, group: Sequence[str] | str = LOCATION_ID) -> DataFrame:
+def top_items(counts: DataFrame, k: int, group: Sequence[str] | str = LOCATION_ID, buckets: int | None = None) -> DataFrame:
     """Each group's ``k`` most counted items, ties broken by item name, NULL last."""
-    return top_k_per_group(counts, group, item_order(), k, spread_by=[ITEM])
+    return top_k_per_group(counts, group, item_order(), k, buckets=buckets)
 
 
 def rank_by_score(deduped: DataFrame, score: Column, k: int, descending: bool = True,
@@ -93,7 +99,7 @@ def rank_by_score(deduped: DataFrame, score: Column, k: int, descending: bool =
         key = key.desc_nulls_last() if nulls_last else key.desc_nulls_first()
     else:
         key = key.asc_nulls_last() if nulls_last else key.asc_nulls_first()
-    return top_k_per_group(scored, group, [key, F.col(ITEM).asc_nulls_last()], k, spread_by=[ITEM])
+    return top_k_per_group(scored, group, [key, F.col(ITEM).asc_nulls_last()], k)
 
 
 def collect_top_items(counts: DataFrame, k: int, group: str = LOCATION_ID) -> DataFrame:

@@ -26,7 +26,7 @@ from sightline.operators.coverage import filter_short_locations as filter_short
 from sightline.operators.coverage import location_coverage as coverage_of
 from sightline.operators.coverage import shortfall_report as shortfalls_of
 from sightline.plans import top_items as ti
-from sightline.sources.storage import fresh_folder, write_replacing
+from sightline.sources.storage import fresh_folder
 from sightline.sources.tables import (
     detections_in,
     location_regions_in,
@@ -35,10 +35,13 @@ from sightline.sources.tables import (
     region_tree_in,
     table_path,
 )
+from sightline.sources.versions import publish
 
 TOP_X = 10
 SALTS = 10
 LARGE_X = 5000
+# Parts that each location is cut in before a ranking of that size.
+LARGE_X_BUCKETS = 16
 # The first and the last full week of the detection log, as [start, end) in UTC.
 FIRST_WEEK = ("2026-03-02", "2026-03-09")
 LAST_WEEK = ("2026-04-20", "2026-04-27")
@@ -61,7 +64,8 @@ def top_items_salted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_items_large_x(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship ranking with X = 5000, so whole item lists of hot locations are kept."""
-    return ti.top_items_per_location(detections_in(spark, tables_dir), locations_in(spark, tables_dir), LARGE_X)
+    return ti.top_items_per_location(detections_in(spark, tables_dir), locations_in(spark, tables_dir), LARGE_X,
+                                     buckets=LARGE_X_BUCKETS)
 
 
 def top_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,7 +279,7 @@ def quarantine_invalid_detections(spark: SparkSession, tables_dir: str) -> DataF
     """Split the raw log into clean and quarantined tables, and read both back with reasons."""
     path = fresh_folder(spark, "quarantine")
     qa.write_quarantine(detections_in(spark, tables_dir), path)
-    return spark.read.parquet(path).drop("outcome")
+    return qa.read_quarantine(spark, path).drop("outcome")
 
 
 def duplicate_detection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,10 +319,8 @@ def item_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the change feed to the dimension, write the merged table and read it back."""
-    path = fresh_folder(spark, "locations-current")
-    merged = dm.upsert_locations(locations_in(spark, tables_dir), location_updates_in(spark, tables_dir))
-    write_replacing(merged, path)
-    return spark.read.parquet(path)
+    return publish(dm.upsert_locations(locations_in(spark, tables_dir), location_updates_in(spark, tables_dir)),
+                   fresh_folder(spark, "locations-current"))
 
 
 def location_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,9 +366,7 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flagship ranking as Parquet into a fresh folder, replacing it, and read it back."""
-    path = fresh_folder(spark, "ranking")
-    write_replacing(top_items_per_location(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return publish(top_items_per_location(spark, tables_dir), fresh_folder(spark, "ranking"))
 
 
 def flag_short_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,8 +386,19 @@ def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranking pipeline with a caller-supplied score; here, distinct UTC days seen."""
-    return top_items_by_days_seen(spark, tables_dir)
+    """The ranking by a score that the caller supplies: here, the UTC days on which an item was seen."""
+    days = F.count_distinct(utc_date("detected_at"))
+    return rk.rank_by_score(_timed(spark, tables_dir), days, TOP_X, score_col="days_seen").select(
+        LOCATION_ID, ITEM, "days_seen", rk.RANK)
+
+
+def ranking_job_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ranking job by frequency and by recency, and read both rankings back."""
+    strategies = {"count": F.count(F.lit(1)), "recency": F.max("detected_at")}
+    result = ti.ranking_job(spark, table_path(tables_dir, "detections"), table_path(tables_dir, "locations"),
+                            fresh_folder(spark, "rankings"), strategies, TOP_X)
+    named = [r.select(F.lit(name).alias("strategy"), LOCATION_NAME, rk.RANK, ITEM) for name, r in result.rankings.items()]
+    return named[0].union(named[1])
 
 
 def location_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

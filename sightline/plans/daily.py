@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import ITEM, LOCATION_ID
 from sightline.operators.dedupe import surviving_columns
 from sightline.operators.timeseries import daily_top_items
-from sightline.sources.storage import materialize, write_partitions_replacing
+from sightline.sources.storage import staged, write_partitions_replacing
 
 
 def daily_ranking(detections: DataFrame, x: int = 10, first_day: str | None = None,
@@ -49,10 +49,10 @@ def _stored_days(spark: SparkSession, path: str) -> DataFrame | None:
 def write_daily_ranking(spark: SparkSession, detections: DataFrame, path: str, x: int = 10,
                         first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Write the daily ranking partitioned by ``detection_date``, replacing only its days."""
-    ranking = materialize(daily_ranking(detections, x, first_day, last_day), spark, "daily-ranking")
-    stored = _stored_days(spark, path)
-    if stored is not None:
-        emptied = _between(stored, first_day, last_day).join(ranking, "detection_date", "left_anti")
-        ranking = ranking.unionByName(emptied, allowMissingColumns=True)
-    write_partitions_replacing(ranking, path, ["detection_date"])
+    with staged(daily_ranking(detections, x, first_day, last_day), "daily-ranking") as ranking:
+        stored = _stored_days(spark, path)
+        if stored is not None:
+            emptied = _between(stored, first_day, last_day).join(ranking, "detection_date", "left_anti")
+            ranking = ranking.unionByName(emptied, allowMissingColumns=True)
+        write_partitions_replacing(ranking, path, ["detection_date"])
     return spark.read.schema(ranking.schema).parquet(path).where("item_rank is not null").select(LOCATION_ID, "detection_date", "item_rank", ITEM, "item_count")

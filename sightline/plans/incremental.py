@@ -11,12 +11,16 @@ Counts follow the same pattern: the counts of the rows a delivery inserted are
 stored as that delivery's partition of the counts table, and the current
 counts are their sum. Re-counting a delivery overwrites its own partition, so
 no id is ever counted twice.
+
+Every delivery adds files to both tables. :func:`compact` writes them anew as files of
+even size, whatever the number of deliveries, and makes the new version current in one
+step. Later merges add to that version.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import DETECTION_COLUMNS, ITEM, LOCATION_ID, LOCATION_NAME, location_label
@@ -24,18 +28,34 @@ from sightline.operators.aggregate import count_items
 from sightline.operators.dedupe import dedupe_detections
 from sightline.operators.lookup import lookup_location_names
 from sightline.operators.ranking import RANK, top_items
-from sightline.sources.storage import materialize, write_partitions_replacing, write_replacing
+from sightline.sources.storage import note_made, remove_made, staged, write_partitions_replacing, write_replacing
+from sightline.sources.versions import current_folder, free_folder, make_current
 
 DELIVERY = "delivery"
 # Delivery ids are text: named here, Spark does not take them for numbers or dates.
 STORED_SCHEMA = """detection_oid bigint, geographical_location_oid bigint, item_name string,
-    detected_at timestamp, received_at timestamp, confidence double, delivery string"""
-COUNTS_SCHEMA = "geographical_location_oid bigint, item_name string, item_count bigint, delivery string"
+    detected_at timestamp, received_at timestamp, confidence double, first_delivery string, delivery string"""
+COUNTS_SCHEMA = "geographical_location_oid bigint, item_name string, item_count bigint, last_delivery string, delivery string"
+# The partition of compacted rows, whose own deliveries are in a column.
+COMPACTED = "compacted"
+
+
+def _folder(spark: SparkSession, path: str) -> str:
+    """Where the table's partitions lie: in its current version, or in ``path`` before it was ever compacted."""
+    return current_folder(spark, path) or path
+
+
+def _write_delivery(rows: DataFrame, path: str, delivery_id: str) -> None:
+    if delivery_id == COMPACTED:
+        raise ValueError(f"'{COMPACTED}' cannot be a delivery's id")
+    folder = _folder(rows.sparkSession, path)
+    write_partitions_replacing(rows.withColumn(DELIVERY, F.lit(delivery_id)), folder, [DELIVERY])
+    note_made(f"{folder}/{DELIVERY}={delivery_id}")
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(STORED_SCHEMA).parquet(path)
+        return spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, path))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
@@ -49,34 +69,82 @@ def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFra
     only ids the table does not hold yet are inserted, so stored rows are
     never replaced, not even by conflicting later copies. Returns the stored table.
     """
-    best = materialize(dedupe_detections(delivery.select(*DETECTION_COLUMNS)), spark, f"delivery-{delivery_id}")
-    stored = _read_if_present(spark, table_path)
-    if stored is not None:
-        stored_ids = stored.where(F.col(DELIVERY) != F.lit(delivery_id)).select(
-            F.col("detection_oid").alias("__stored_id")
-        )
-        best = best.join(stored_ids, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
-    write_partitions_replacing(best.withColumn(DELIVERY, F.lit(delivery_id)), table_path, [DELIVERY])
+    with staged(dedupe_detections(delivery.select(*DETECTION_COLUMNS)), "delivery") as best:
+        stored = _read_if_present(spark, table_path)
+        if stored is not None:
+            stored_ids = stored.where(F.col(DELIVERY) != F.lit(delivery_id)).select(
+                F.col("detection_oid").alias("__stored_id")
+            )
+            best = best.join(stored_ids, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
+        _write_delivery(best, table_path, delivery_id)
     return stored_detections(spark, table_path)
 
 
 def stored_detections(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored deduplicated detections, without the delivery column."""
-    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*DETECTION_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path)).select(*DETECTION_COLUMNS)
 
 
 def count_delivery(spark: SparkSession, table_path: str, counts_path: str, delivery_id: str) -> DataFrame:
     """Store the per-(location, item) counts of the ids one delivery inserted; return current counts."""
-    inserted = spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col(DELIVERY) == F.lit(delivery_id))
-    counts = count_items(inserted.select(LOCATION_ID, ITEM)).withColumn(DELIVERY, F.lit(delivery_id))
-    write_partitions_replacing(counts, counts_path, [DELIVERY])
+    stored = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path))
+    inserted = stored.where(F.col(DELIVERY) == F.lit(delivery_id))
+    _write_delivery(count_items(inserted.select(LOCATION_ID, ITEM)), counts_path, delivery_id)
     return current_counts(spark, counts_path)
 
 
+def _latest(delivery: Column) -> Column:
+    """The latest of several deliveries: the largest number, or without numbers the last text."""
+    return F.max(F.struct(delivery.try_cast("bigint").alias("number"), delivery.alias("delivery")))["delivery"]
+
+
+def counts_with_deliveries(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Counts of the whole stored table, with the ``last_delivery`` that added to each."""
+    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(_folder(spark, counts_path))
+    return deltas.groupBy(LOCATION_ID, ITEM).agg(
+        F.sum("item_count").cast("bigint").alias("item_count"),
+        _latest(F.coalesce("last_delivery", DELIVERY)).alias("last_delivery"))
+
+
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Counts of the whole stored table: the per-delivery counts summed."""
-    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
-    return deltas.groupBy(LOCATION_ID, ITEM).agg(F.sum("item_count").cast("bigint").alias("item_count"))
+    return counts_with_deliveries(spark, counts_path).drop("last_delivery")
+
+
+def _replace_compacted(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the only partition of a new version, then drop what it replaces."""
+    spark, before, after = rows.sparkSession, _folder(rows.sparkSession, path), free_folder(rows.sparkSession, path)
+    # Rebalanced rows are written as files of Spark's advisory partition size.
+    rows.hint("rebalance").withColumn(DELIVERY, F.lit(COMPACTED)).write.mode("overwrite").partitionBy(DELIVERY).parquet(after)
+    note_made(after)
+    make_current(spark, path, after)
+    if before == path:
+        for version in (f"{path}/{DELIVERY}={d[0]}" for d in _partitions(spark, path)):
+            remove_made(spark, version)
+    else:
+        remove_made(spark, before)
+
+
+def _partitions(spark: SparkSession, path: str) -> list[tuple[str]]:
+    """The deliveries that have a partition in ``path`` itself: one short row each."""
+    return spark.read.schema(f"{DELIVERY} string").option("basePath", path).parquet(f"{path}/{DELIVERY}=*").select(DELIVERY).distinct().collect()
+
+
+def compact(spark: SparkSession, table_path: str, counts_path: str) -> None:
+    """Compact the stored detections and their counts, without changing what readers see.
+
+    The detections come first and the counts are made from them, so a delivery that was
+    merged but not yet counted is counted now. A compaction that stops leaves each table
+    in its old or its new version, both complete; run it again before the next
+    delivery. Replaced files that this process wrote are removed at once. Those of
+    earlier processes stay: a replaced version until the next compaction writes over it,
+    and the first partitions, from before the table had versions, until someone removes them.
+    """
+    stored = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path))
+    _replace_compacted(stored.withColumn("first_delivery", F.coalesce("first_delivery", DELIVERY)), table_path)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path))
+    _replace_compacted(stored.groupBy(LOCATION_ID, ITEM).agg(
+        F.count(F.lit(1)).alias("item_count"), _latest(F.col("first_delivery")).alias("last_delivery")), counts_path)
 
 
 def refresh_top_items(spark: SparkSession, counts_path: str, locations: DataFrame, output_path: str,

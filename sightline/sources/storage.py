@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+#: Folders that this process made. Only these are ever removed.
+_made: set[str] = set()
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -32,7 +37,40 @@ def storage_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the storage root for one run of ``label``."""
-    return f"{storage_root(spark)}/sightline/{label}-{uuid.uuid4().hex}"
+    path = f"{storage_root(spark)}/sightline/{label}-{uuid.uuid4().hex}"
+    note_made(path)
+    return path
+
+
+def note_made(path: str) -> None:
+    """Remember that this process made all that is in ``path``."""
+    _made.add(path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """``path`` as Spark's file systems know it, and the file system that it is in."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, or what is in it, as far as this process made it. Everything else stays."""
+    for made in [m for m in _made if m == path or m.startswith(f"{path}/")]:
+        folder, system = hadoop_path(spark, made)
+        system.delete(folder, True)
+        _made.discard(made)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` computed once and kept in shared storage until the block ends."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        remove_made(spark, path)
 
 
 def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
@@ -55,7 +93,8 @@ def write_replacing(df: DataFrame, path: str) -> None:
     part-way, run the job again. An empty ``df`` still writes a readable folder
     that carries the schema.
     """
-    materialize(df, df.sparkSession, "output").write.mode("overwrite").parquet(path)
+    with staged(df, "output") as rows:
+        rows.write.mode("overwrite").parquet(path)
 
 
 def write_partitions_replacing(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sightline.plans.top_items import top_items_job
 from sightline.sources.tables import SchemaError, read_detections, read_locations
+from sightline.sources.versions import free_folder, read_published
 
 FULL_DDL = ("detection_oid bigint, geographical_location_oid bigint, item_name string, "
             "detected_at timestamp, received_at timestamp, confidence double")
@@ -61,7 +62,7 @@ def test_empty_result_still_writes_a_readable_folder(spark, scratch):
     locs = write(spark, f"{scratch}/l", "geographical_location_oid bigint, geographical_location string, "
                  "load_seq bigint", [(1, "P", 0)])
     top_items_job(spark, dets, locs, f"{scratch}/out", 10)
-    back = spark.read.parquet(f"{scratch}/out")
+    back = read_published(spark, f"{scratch}/out")
     assert back.dtypes == [("geographical_location", "string"), ("item_rank", "int"), ("item_name", "string")]
     assert back.count() == 0
 
@@ -74,8 +75,9 @@ def test_rerun_replaces_earlier_output_and_stale_attempts(spark, scratch):
     out = f"{scratch}/out"
     # Leftovers of an attempt that stopped mid-write: committed-looking rows and task output.
     stale = spark.createDataFrame([("stale", 1, "zzz")], "geographical_location string, item_rank int, item_name string")
-    stale.write.parquet(out)
-    stale.write.parquet(f"{out}/_temporary/0/_temporary/attempt_0")
+    for folder in (out, free_folder(spark, out)):
+        stale.write.parquet(folder)
+        stale.write.parquet(f"{folder}/_temporary/0/_temporary/attempt_0")
     first = top_items_job(spark, dets, locs, out, 10)
     expected = Counter({("P", 1, "b"): 1, ("P", 2, "a"): 1})
     assert Counter(tuple(r) for r in first.ranking.collect()) == expected
