@@ -18,6 +18,7 @@ are encoded by the pieces between such places, and each piece once in a block.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections import defaultdict
@@ -61,6 +62,8 @@ class Tokenizers:
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # A block makes hundreds of thousands of lists of ids and no cycles, so searching for cycles often is in vain.
+        gc.set_threshold(200_000, 50, 50)
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -117,11 +120,12 @@ class AlignedPieces:
 
 
 def _align(pieces: list[str], known: Tokenizers) -> AlignedPieces:
-    encoded, texts = known.encode(pieces), [p.encode() for p in pieces]
-    joined = [[b"".join(map(table.__getitem__, ids)) for ids in side]
-              for side, table in zip(encoded, (known.bytes_a, known.bytes_b))]
-    valid = np.array([a == b == t for a, b, t in zip(*joined, texts)], dtype=bool)
-    a, b = ([ids if v else [] for ids, v in zip(side, valid.tolist())] for side in encoded)
+    (a, b), valid = known.encode(pieces), np.ones(len(pieces), dtype=bool)
+    text = "".join(pieces).encode()
+    if any(b"".join(map(table.__getitem__, chain.from_iterable(side))) != text for side, table in ((a, known.bytes_a), (b, known.bytes_b))):
+        valid = np.array([b"".join(map(known.bytes_a.__getitem__, x)) == b"".join(map(known.bytes_b.__getitem__, y)) == piece.encode()
+                          for x, y, piece in zip(a, b, pieces)], dtype=bool)
+        a, b = ([ids if v else [] for ids, v in zip(side, valid.tolist())] for side in (a, b))
     bounds_a, bounds_b = _offsets(map(len, a)), _offsets(map(len, b))
     ids_a, ids_b = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in (a, b))
     # Ends of all tokens in the valid pieces' joined bytes, which are the same on both sides.
