@@ -25,26 +25,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity("text", queries.toxicity_model(spark, sf_dir)) < 0.5)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, as ids may be missing or occur twice."""
-    return docs.withColumn("row_key", F.monotonically_increasing_id())
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, as ids may be missing or occur twice, and the key's name.
+
+    The numbers depend on how the rows are dealt to tasks, so they are written down
+    before anything relies on them.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), spark, "numbered"), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: one with the smallest id, or any if none has an id."""
-    rows = _numbered(docs)
-    groups = near_duplicates(rows, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
-             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
-    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
+    rows, key = numbered(spark, docs)
+    groups = near_duplicates(rows, key=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{key}")
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
-    rows = _numbered(docs)
-    leaked = contained_items(rows, queries.table(spark, sf_dir, "benchmark"), key="row_key").select(F.col("doc_id").alias("row_key"))
-    return rows.join(leaked.distinct(), "row_key", "left_anti").select(*docs.columns)
+    rows, key = numbered(spark, docs)
+    leaked = contained_items(rows, queries.table(spark, sf_dir, "benchmark"), key=key).select(F.col("doc_id").alias(key))
+    return rows.join(leaked.distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

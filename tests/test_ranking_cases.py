@@ -15,6 +15,7 @@ from sightline.operators.aggregate import count_items
 from sightline.operators.coverage import location_coverage, shortfall_report
 from sightline.operators.dedupe import dedupe_detections, surviving_columns
 from sightline.plans.top_items import item_counts, top_items_per_location, top_items_job
+from sightline.sources.versions import read_published
 
 PAIRS_DDL = "detection_oid bigint, geographical_location_oid bigint, item_name string"
 NAMES_DDL = "geographical_location_oid bigint, geographical_location string, load_seq bigint"
@@ -67,7 +68,7 @@ def test_job_writes_what_it_returns(spark, scratch):
     detections(spark, TRAFFIC).write.parquet(f"{scratch}/detections")
     locations(spark, TRAFFIC_NAMES).write.parquet(f"{scratch}/locations")
     result = top_items_job(spark, f"{scratch}/detections", f"{scratch}/locations", f"{scratch}/out", 2)
-    back = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    back = Counter(tuple(r) for r in read_published(spark, f"{scratch}/out").collect())
     assert back == TRAFFIC_RANKING == Counter(tuple(r) for r in result.ranking.collect())
     assert result.shortfalls.count() == 0
 

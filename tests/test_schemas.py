@@ -131,6 +131,22 @@ SCHEMAS = {
         "geographical_location_oid bigint, detections bigint, first_received timestamp, in_updates boolean"
     ),
     "upsert_locations": "geographical_location_oid bigint, geographical_location string, updated_at timestamp",
+    "top_items_per_region": "region_oid bigint, region_name string, item_rank int, item_name string, item_count bigint",
+    "item_visits": (
+        "geographical_location_oid bigint, item_name string, visit_start timestamp, visit_end timestamp, detections bigint"
+    ),
+    "items_seen_together": (
+        "item_a string, item_b string, scenes_together bigint, scenes_a bigint, scenes_b bigint, lift double"
+    ),
+    "location_silences": (
+        "geographical_location_oid bigint, silent_from timestamp, silent_until timestamp, expected_in_longest double, "
+        "last_seen timestamp, expected_since_last double"
+    ),
+    "location_item_trend": "geographical_location_oid bigint, item_name string, detections bigint, slope double, trend string",
+    "item_counts_by_name_at_detection": (
+        "geographical_location_oid bigint, geographical_location string, item_name string, item_count bigint"
+    ),
+    "ranking_job_by_strategy": "strategy string, geographical_location string, item_rank int, item_name string",
     "write_ranking": "geographical_location string, item_rank int, item_name string",
 }
 
@@ -144,6 +160,6 @@ def test_schema(spark, sf0001, name):
 def test_every_query_has_a_documented_schema():
     names = {
         n for n in dir(batch)
-        if callable(getattr(batch, n)) and getattr(getattr(batch, n), "__module__", "") == batch.__name__
+        if not n.startswith("_") and callable(getattr(batch, n)) and getattr(getattr(batch, n), "__module__", "") == batch.__name__
     }
     assert names == set(SCHEMAS)
