@@ -204,14 +204,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], key: str = "doc_i
     _, taken = plan_mix(docs, weights, key=key, text=text, source=source, **options)
     uses = taken.groupBy("key", "text_key", "from_word", "words").agg(F.count("*").alias("times"))
     parts = uses.groupBy("key", "text_key").agg(
-        F.array_sort(F.collect_list(F.struct("from_word", "words", "times"))).alias("parts")) \
+        F.array_sort(F.collect_list(F.struct("from_word", "words", "times"))).alias("mix_parts")) \
         .withColumnsRenamed({"key": "mix_of_key", "text_key": "mix_of_text"})
     rows = docs.dropDuplicates([key, source, text]).withColumn("mix_text_key", _text_key(text, source))
     rows = rows.join(parts, F.col(key).eqNullSafe(F.col("mix_of_key")) & (F.col("mix_text_key") == F.col("mix_of_text")))
     words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     rows = rows.withColumn("mix_words", words).withColumn("mix_pass", F.explode(F.sequence(
-        F.lit(1), F.array_max(F.transform("parts", lambda p: p["times"])))))
-    chosen = F.filter("parts", lambda p: p["times"] >= F.col("mix_pass"))
+        F.lit(1), F.array_max(F.transform("mix_parts", lambda p: p["times"])))))
+    chosen = F.filter("mix_parts", lambda p: p["times"] >= F.col("mix_pass"))
     rows = rows.withColumn(text, F.array_join(F.flatten(F.transform(
         chosen, lambda p: F.slice("mix_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int")))), ""))
     if "n_chars" in docs.columns:
