@@ -16,6 +16,7 @@ from sightline.operators import approx as ax
 from sightline.operators import dedupe as dd
 from sightline.operators import dimension as dm
 from sightline.operators import lookup as lk
+from sightline.operators import monitoring as mo
 from sightline.operators import presence as pr
 from sightline.operators import profiles as pf
 from sightline.operators import quality as qa
@@ -440,3 +441,14 @@ def location_item_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_counts_by_name_at_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item counts under the name that the location had at the time."""
     return dm.item_counts_by_name(_timed(spark, tables_dir), locations_in(spark, tables_dir), location_updates_in(spark, tables_dir))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more or fewer detections than the location has in other weeks."""
+    return mo.unusual_hours(_timed(spark, tables_dir), LOG_PERIOD[0], weeks=8)
+
+
+def confidence_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each location's confidence scores of the last week differ from those before."""
+    deduped = dd.dedupe_detections(detections_in(spark, tables_dir))
+    return mo.confidence_drift(deduped, LOG_PERIOD[0], LAST_WEEK[0], LAST_WEEK[1])

@@ -147,6 +147,11 @@ SCHEMAS = {
         "geographical_location_oid bigint, geographical_location string, item_name string, item_count bigint"
     ),
     "ranking_job_by_strategy": "strategy string, geographical_location string, item_rank int, item_name string",
+    "unusual_hours": "geographical_location_oid bigint, hour_start timestamp, detections bigint, expected double",
+    "confidence_drift": (
+        "geographical_location_oid bigint, rows_before bigint, rows_last_week bigint, mean_before double, "
+        "mean_last_week double, distance double, has_drifted boolean"
+    ),
     "write_ranking": "geographical_location string, item_rank int, item_name string",
 }
 
