@@ -12,9 +12,12 @@ that either has. To find the links without comparing all documents:
 * Each set has a sketch of one or two bits a shingle, which tell whether an odd number
   of shingles fell on them. Two sketches never differ in more bits than their sets do
   in shingles, so most pairs are ruled out before whole sets are brought together.
-* Documents are first compared with the one leader that most of their common prefix
-  shingles name, which joins large groups of copies without pairing up their members. Only documents
-  that are still in different groups are then paired up and compared.
+* Documents are first compared with the one leader that most of a few common prefix
+  shingles name: a document with little wording of its own, as others are likeliest to be
+  similar to it. This joins large groups of copies without pairing up their members.
+* Only documents that are still in different groups are then paired up. A shingle that two
+  prefixes share also tells how many shingles the sets can share at most, as those before it
+  in one prefix only are in one set only. Pairs that cannot be similar enough are not made.
 """
 
 from __future__ import annotations
@@ -38,10 +41,11 @@ COUNTER_BITS = 20
 MOST_SHARED = 8
 #: Cost of comparing two sets, in units of reading one entry of a prefix shingle's list.
 COMPARE_COST = 20.0
-#: Times that documents are compared with a leader before the rest is paired up.
-LEADER_ROUNDS = 2
-
+#: Prefix shingles of a document that name its leader.
+VOTES = 8
 
+#: ``own`` is the share, in thousandths, of shingles that no other prefix has; ``places`` are the shingles' places in the ordered set.
+PREFIXES = "node long, size int, shared int, own int, tokens array<long>, places array<int>"
 SUMMARY = "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>, counter long, times long"
 
 
@@ -129,11 +133,13 @@ def _prefixes(levels: np.ndarray, nodes: np.ndarray, common: np.ndarray | None)
                 found = may_contain(common, tokens)
                 counts = np.bincount(text[found], minlength=len(ids))
                 some = counts > 0
-                ends = np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32)
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32))
+                own = (length - counts) * 1000 // np.maximum(sizes, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[some]), pa.array(sizes[some].astype(np.int32)), pa.array(shared[some].astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[found].view(np.int64)))],
-                    ["node", "size", "shared", "tokens"])
+                    [pa.array(ids[some]), *(pa.array(x[some].astype(np.int32)) for x in (sizes, shared, own)),
+                     pa.ListArray.from_arrays(ends, pa.array(tokens[found].view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(place[keep][found].astype(np.int32)))],
+                    ["node", "size", "shared", "own", "tokens", "places"])
     return emit
 
 
@@ -187,6 +193,54 @@ def _linked(pairs: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _led(prefixes: DataFrame) -> DataFrame:
+    """Pairs of a document (``a``) and its leader (``b``)."""
+    mixed_tokens = F.transform("tokens", lambda t: F.struct(F.xxhash64(t).alias("order"), t.alias("token")))
+    votes = prefixes.select("node", "own", F.explode(F.slice(F.array_sort(mixed_tokens), 1, VOTES)["token"]).alias("token"))
+    first = F.struct("own", F.xxhash64("node").alias("order"), "node")
+    leaders = votes.groupBy("token").agg(F.min(first)["node"].alias("leader"))
+    return (votes.select("token", "node").join(leaders, "token")
+            .groupBy("node", "leader").agg(F.count("*").alias("times"))
+            .groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
+                                 F.max("times").alias("times"), F.sum("times").alias("all_times"))
+            .where("node <> leader and times * 2 >= all_times")
+            .select(F.col("node").alias("a"), F.col("leader").alias("b")))
+
+
+def _unsettled_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents in different groups whose prefixes allow them to be similar enough."""
+    listed = prefixes.join(groups, "node").select(
+        "node", "label", F.posexplode(F.arrays_zip("tokens", "places")).alias("nth", "at")) \
+        .select("node", "label", "nth", F.col("at.tokens").alias("token"), F.col("at.places").alias("place"))
+    several = listed.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most")) \
+        .where("least <> most").select("token")
+    unsettled = materialize(
+        listed.select("token", "node", "nth", "place").join(several, "token")
+        .join(prefixes.select("node", "size", "shared").join(groups, "node"), "node"), prefixes.sparkSession, "unsettled")
+    main = unsettled.groupBy("token", "label").agg(F.count("*").alias("n")) \
+        .groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    unsettled = unsettled.join(main, "token")
+
+    columns = ("node", "size", "shared", "label", "nth", "place")
+    one = unsettled.where("label <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in columns])
+    other = unsettled.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in columns])
+    # Before this shingle the sets share at most the listed ones, and from it on at most what is left of either.
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+
+    def enough(most_shared: Column) -> Column:
+        return most_shared * (100 + SIMILARITY) >= F.col("sizes") * SIMILARITY
+
+    return (one.join(other, "token")
+            .where("label_a <> label_b and (label_b = main or node_a < node_b)")
+            .where(_sizes_agree("size_a", "size_b"))
+            .withColumns({"left": left, "sizes": F.col("size_a") + F.col("size_b")})
+            .where(enough(F.least("nth_a", "nth_b") + F.col("left")))
+            .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+            .agg(F.count("*").alias("times"), F.min(F.least("shared_a", "shared_b")).alias("asked"),
+                 F.min("left").alias("left"), F.first("sizes").alias("sizes"))
+            .where("times >= asked").where(enough(F.col("times") + F.col("left") - 1)).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each document.
 
@@ -212,39 +266,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     common = known.mapInArrow(_prefixes(levels, nodes, None), "token long").groupBy("token").agg(
         F.count("*").alias("n")).where("n > 1")
     prefixes = materialize(known.mapInArrow(
-        _prefixes(levels, nodes, bit_filter(common, "token")), "node long, size int, shared int, tokens array<long>"), spark, "prefixes")
-
-    def with_labels(groups: DataFrame) -> DataFrame:
-        return prefixes.join(groups, "node").select("node", "label", "size", "shared", F.explode("tokens").alias("token"))
+        _prefixes(levels, nodes, bit_filter(common, "token")), PREFIXES), spark, "prefixes")
 
     groups = prefixes.select("node").distinct().withColumn("label", F.col("node"))
-    for turn in range(LEADER_ROUNDS):
-        labelled = with_labels(groups)
-        leaders = labelled.groupBy("token").agg(F.min(F.struct(F.hash("label", F.lit(turn)).alias("order"), "node")).alias("leader"))
-        led = (labelled.select("token", "node").join(leaders.select("token", F.col("leader.node").alias("leader")), "token")
-               .groupBy("node", "leader").agg(F.count("*").alias("times"))
-               .groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"),
-                                    F.max("times").alias("times"), F.sum("times").alias("all_times"))
-               .where("node <> leader and times * 2 >= all_times")
-               .select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        led = (led.join(groups.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a")
-               .join(groups.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b")
-               .where("label_a <> label_b").select("a", "b"))
-        groups = _merged(groups, _linked(led, known, sizes))
-
-    labelled = with_labels(groups)
-    per_label = labelled.groupBy("token", "label").agg(F.count("*").alias("n"))
-    open_tokens = per_label.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")) \
-        .where("labels > 1").drop("labels")
-    unsettled = materialize(labelled.join(open_tokens, "token"), spark, "unsettled")
-    one = unsettled.where("label <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "shared", "label")])
-    other = unsettled.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "shared", "label")])
-    pairs = (one.join(other, "token")
-             .where("label_a <> label_b and (label_b = main or node_a < node_b)")
-             .where(_sizes_agree("size_a", "size_b"))
-             .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-             .agg(F.count("*").alias("times"), F.min(F.least("shared_a", "shared_b")).alias("asked"))
-             .where("times >= asked").select("a", "b"))
+    groups = _merged(groups, _linked(_led(prefixes), known, sizes))
+    pairs = _unsettled_pairs(prefixes, groups)
     groups = _merged(groups, _linked(pairs, known, sizes))
     merged = first.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
