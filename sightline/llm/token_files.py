@@ -35,8 +35,9 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 #: Id that ends each document.
 END_ID = 0
-#: Words whose ids a worker remembers, about 150 MB.
+#: Words whose ids a worker remembers, about 150 MB, and the most characters that such a word has.
 REMEMBERED_WORDS = 700_000
+REMEMBERED_CHARS = 32
 
 #: Texts that are encoded in one go.
 ENCODED_TEXTS = 256
@@ -49,7 +50,8 @@ class WordTokenizer:
 
     Byte-level BPE splits a text before every space that a letter or digit
     follows, whatever stands around it, so texts can be encoded from the ids of
-    their pieces. Most pieces are words that come again and again.
+    their pieces. Most pieces are words that come again and again. Longer pieces, as
+    in scripts without spaces, are encoded each time and never remembered.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS) -> None:
@@ -71,10 +73,13 @@ class WordTokenizer:
         unknown = set(chain.from_iterable(pieces)) - self.known.keys()
         again = unknown & self.older.keys()
         self.known.update((piece, self.older[piece]) for piece in again)
-        new = list(unknown - again)
+        new, long = list(unknown - again), {}
         for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoded.ids, dtype="<u2").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            kept = self.known if len(piece) <= REMEMBERED_CHARS else long
+            kept[piece] = np.array(encoded.ids, dtype="<u2").tobytes()
+        if not long:
+            return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        return [b"".join(long[x] if x in long else self.known[x] for x in p) for p in pieces]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
