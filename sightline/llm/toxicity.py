@@ -1,8 +1,9 @@
 """Scoring toxicity by how well two dictionaries compress a text.
 
-One Zstandard dictionary is trained on ordinary text. The other one stands for
-toxic text: the same ordinary language, with the wording that recurs in toxic
-documents in front of it. Each window of a text is compressed with both. Where
+One Zstandard dictionary is trained on ordinary text. The other one is trained on
+toxic text, less the words that are as common in ordinary text, as most of a toxic
+document is ordinary. The ordinary dictionary follows it, so that both know the
+same ordinary language. Each window of a text is compressed with both. Where
 the toxic dictionary saves bytes, the window holds such wording. A logistic
 curve, fitted to labelled documents, turns a text's savings into a score, so 0.5
 is the threshold between the labels.
@@ -11,7 +12,6 @@ is the threshold between the labels.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,19 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: Bytes from one window to the next, bytes that a window shares with the next, and bytes of the ordinary dictionary.
+#: Bytes from one window to the next, bytes that a window shares with the next, and bytes of the two dictionaries.
 WINDOW = 256
 OVERLAP = 16
-ORDINARY_BYTES = 8192
-#: Labelled documents that the model is fitted to, and the most characters of each that count there.
+ORDINARY_BYTES, TOXIC_BYTES = 8192, 2048
+#: Bytes of the pieces that the toxic dictionary is put together from, and of the strings that they are chosen by.
+PIECE, STRING = 20, 8
+#: Labelled documents that the model is fitted to.
 SAMPLE_DOCUMENTS = 10_000
-SAMPLE_CHARS = 16_000
-#: A wording is telling if it is in this share of the toxic documents (and three of them), and so many times likelier there.
-SHARE, LIFT = 0.02, 4.0
-#: Pieces of wording kept, and the bytes by which a piece may differ in length.
-PIECES, SHORTEST, LONGEST = 256, 5, 14
-
-_WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+").findall
+#: The toxic dictionary is trained on words that are so many times likelier in toxic documents, and in three of them.
+LIFT, RECURRING = 4.0, 3
 
 
 @dataclass(frozen=True)
@@ -52,33 +49,22 @@ def _normal(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "replace")
 
 
-def _pieces(text: bytes) -> set[bytes]:
-    """Beginnings of the text's words, from the space before a word to the one after it."""
-    found = set()
-    for word in set(_WORDS(text)):
-        word = b" " + word + b" "
-        found.update(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
-        found.add(word[:4 * LONGEST])
-    return found
-
+def toxic_dictionary(texts: Sequence[bytes], toxic: Sequence[float]) -> bytes:
+    """A dictionary trained on the toxic texts, less their ordinary words; empty if nothing is left.
 
-def telling_pieces(texts: Sequence[bytes], toxic: Sequence[int]) -> list[bytes]:
-    """Wording that toxic texts share and ordinary ones lack, the most telling last."""
+    Too little text to train on is the dictionary itself.
+    """
     counts = {0: Counter(), 1: Counter()}
     for text, label in zip(texts, toxic):
-        counts[label].update(_pieces(text))
-    n_toxic, n_ordinary = sum(toxic), len(toxic) - sum(toxic)
-    scored = []
-    for piece, n in counts[1].items():
-        lift = n / n_toxic / ((counts[0][piece] + 1) / max(1, n_ordinary))
-        if n >= max(3, SHARE * n_toxic) and lift >= LIFT:
-            scored.append((n * math.log(lift), piece))
-    chosen: list[bytes] = []
-    for _, piece in sorted(scored, reverse=True):
-        shares = any(piece.startswith(c) or c.startswith(piece) for c in chosen)
-        if len(chosen) < PIECES and (not shares or piece.endswith(b" ")):
-            chosen.append(piece)
-    return chosen[::-1]
+        counts[int(label)].update(set(text.split()))
+    ratio = LIFT * sum(toxic) / max(1, len(toxic) - sum(toxic))
+    telling = {word for word, n in counts[1].items() if n >= RECURRING and n >= ratio * (counts[0][word] + 1)}
+    left = [b" ".join([b"", *(w for w in text.split() if w in telling), b""]) for text, label in zip(texts, toxic) if label]
+    left = [text for text in left if len(text) > STRING]
+    try:
+        return zstandard.train_dictionary(TOXIC_BYTES, left, k=PIECE, d=STRING).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(left)[-TOXIC_BYTES:]
 
 
 @lru_cache(maxsize=8)
@@ -119,9 +105,8 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
     windows = [t[i:i + WINDOW] for t, mark in labels.items() if not mark for i in range(0, len(t), WINDOW)]
     if not 0 < marks.sum() < len(marks) or len(windows) < 100:
         return ToxicityModel(b" " * 16, b" " * 16, level)
-    step = max(1, len(windows) // 20_000)
-    ordinary = zstandard.train_dictionary(ORDINARY_BYTES, windows[::step]).as_bytes()
-    dictionary = b"".join(telling_pieces(samples, [int(m) for m in marks])) + ordinary
+    ordinary = zstandard.train_dictionary(ORDINARY_BYTES, windows).as_bytes()
+    dictionary = toxic_dictionary(samples, marks) + ordinary
     x = np.array([_features(t, ordinary, dictionary) for t in samples])
     weights = np.zeros(x.shape[1])
     for _ in range(30):
@@ -136,15 +121,15 @@ def fit_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     """Fit a model to the labelled rows of ``docs``, or to ``documents`` of them by hash if there are more.
 
     ``labels`` has ``key`` and ``label``; rows where either is null are left out. The
-    sample is drawn from the labels alone, so only its few ids meet the texts. Of
-    each text in the sample, the first 16,000 characters count.
+    sample is drawn from the labels alone, so only its few ids meet the texts.
+    Whole texts count.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("labelled"), F.col(label).cast("int").alias("label"),
         (F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)).alias("order"))
     share = documents / max(1, known.count())
     sample = known.where(F.col("order") < share).orderBy("order", "labelled", "label").limit(documents)
-    rows = (docs.select(F.col(key).alias("labelled"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+    rows = (docs.select(F.col(key).alias("labelled"), F.col(text).alias("text"))
             .join(F.broadcast(sample), "labelled")
             .orderBy("order", "text").limit(documents).toPandas())
     return fit(rows["text"].tolist(), rows["label"].tolist())

@@ -23,7 +23,8 @@ from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.placement import place_on_shards, slot_owners
 from sightline.llm.privacy import find_personal_data, masked
 from sightline.llm.repeats import Stretches, without_repeats
-from sightline.llm.token_files import END_ID, documents_in, read_documents, read_sequences, write_token_files
+from sightline.llm.token_files import (END_ID, REMEMBERED_CHARS, WordTokenizer, documents_in, read_documents,
+                                       read_sequences, write_token_files)
 from sightline.llm.toxicity import fit, toxicity
 
 SCHEMA = "doc_id long, text string, source string, slot string, spans string, n_chars long"
@@ -257,6 +258,25 @@ def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     assert read_documents(spark, f"{scratch}/none").count() == 0
 
 
+def test_long_pieces_are_encoded_but_not_remembered():
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    encoder = WordTokenizer(path)
+    texts = ["short words and " + "\u65e5\u672c\u8a9e" * 500, "a" * 5000 + " short", ""]
+    for text, encoded in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(encoded, "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(map(len, encoder.known)) <= REMEMBERED_CHARS
+
+
+def test_toxicity_learns_from_whole_texts():
+    # Made-up words stand in for insults; they come only at the end of long texts.
+    vocabulary = words(0, 500).split()
+    texts = [" ".join(random.Random(i).choices(vocabulary, k=8000)) + (" you utter snotwaffle" if i % 4 == 0 else "") for i in range(40)]
+    assert min(map(len, texts)) > 16_000
+    model = fit(texts, [int(i % 4 == 0) for i in range(40)])
+    assert b"snotwaffle" in model.toxic
+    assert b"snotwaffle" not in model.ordinary
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Made-up words stand in for insults.
     vocabulary = words(0, 500).split()
