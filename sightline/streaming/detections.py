@@ -1,16 +1,14 @@
 """Streaming maintenance of the deduplicated detections and everything derived from them.
 
-One streaming aggregation keeps, in Spark's fault-tolerant state store, the
-best copy of every detection id seen so far (the same survivor rule as the
-batch deduplication). A ``foreachBatch`` sink then
-
-1. compares the best copies of the ids in the batch with those in the change
-   log and writes the new and improved ones as its partition ``batch=<id>``
-   (replays write nothing; no clock is involved),
-2. applies signed changes to the counts per (location, item), and per
-   (location, item, UTC hour) for on-time rows: +1 for the new best row, and
-   -1 for the previous best of an improved id, looked up in earlier log
-   partitions,
+The stream itself keeps no state. For each micro-batch a ``foreachBatch`` sink
+
+1. groups the arriving rows and the change log by detection id, and writes the
+   ids whose best copy so far has just arrived as the log's partition
+   ``batch=<id>``, each with the copy it replaces (the same survivor rule as the
+   batch deduplication; no clock is involved),
+2. applies that partition as signed changes to the counts per (location, item),
+   and per (location, item, UTC hour) for on-time rows: +1 for a new best copy
+   and -1 for a replaced one,
 3. republishes the current ranking and shortfall alerts from the counts.
 
 Counts live in two snapshot slots: batch ``b`` reads slot ``(b - 1) % 2``,
@@ -22,8 +20,7 @@ restarts neither lose nor double any id. Readers take the slot with the
 larger batch id; while one slot is rewritten the other still holds the
 previous batch's complete counts.
 
-The state holds one row per id ever seen; for large logs run the query with
-the RocksDB state store provider. The change log grows with every improved
+Each batch reads the change log once. The log grows with every improved
 or new id; :func:`compact_tables` reduces all but its last batch to one row
 per id while the stream is stopped.
 """
@@ -32,7 +29,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +54,13 @@ from sightline.sources.storage import write_partitions_replacing, write_replacin
 from sightline.sources.tables import DETECTIONS_SCHEMA, conform
 
 BATCH = "batch"
+REPLACED = "replaced"
 SLOT = "slot"
 ON_TIME_SECONDS = 2 * 3600.0
 
 DETECTIONS_STRUCT = T.StructType([T.StructField(f.name, f.target, True) for f in DETECTIONS_SCHEMA])
-LOG_STRUCT = T.StructType([*DETECTIONS_STRUCT.fields, T.StructField(BATCH, T.LongType())])
+COPY_STRUCT = T.StructType([DETECTIONS_STRUCT[c] for c in SURVIVOR_ORDER])
+LOG_STRUCT = T.StructType([*DETECTIONS_STRUCT.fields, T.StructField(REPLACED, COPY_STRUCT), T.StructField(BATCH, T.LongType())])
 
 
 def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,10 +71,19 @@ def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: in
     return conform(reader.parquet(landing_path), DETECTIONS_SCHEMA, "detections")
 
 
-def best_copies(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per touched id its best copy so far (update mode)."""
-    per_id = stream.groupBy("detection_oid").agg(F.min(nulls_last_key(SURVIVOR_ORDER)).alias("__best"))
-    return per_id.select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER])
+def improved_copies(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """The ids whose best copy is in ``arrived`` and not in ``logged``, with the ``replaced`` copy if there is one.
+
+    Both tables may hold an id several times. They are grouped together, so that
+    each row is shuffled once at most and an id's replays are combined before.
+    """
+    copy, is_new = nulls_last_key(SURVIVOR_ORDER), F.col("__new")
+    rows = (arrived.select(*DETECTION_COLUMNS, F.lit(True).alias("__new"))
+            .unionByName(logged.select(*DETECTION_COLUMNS, F.lit(False).alias("__new"))))
+    per_id = rows.groupBy("detection_oid").agg(F.min(F.when(is_new, copy)).alias("__best"), F.min(F.when(~is_new, copy)).alias("__old"))
+    improved = per_id.where(F.col("__best").isNotNull() & (F.col("__old").isNull() | (F.col("__best") < F.col("__old"))))
+    replaced = F.when(F.col("__old").isNotNull(), F.struct(*[F.col(f"__old.{c}").alias(c) for c in SURVIVOR_ORDER]))
+    return improved.select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER], replaced.alias(REPLACED))
 
 
 @dataclass(frozen=True)
@@ -106,8 +113,11 @@ class DetectionTables:
         return f"{self.root}/shortfall_alerts"
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn("__sign", F.lit(sign))
+def _signed_changes(log: DataFrame) -> DataFrame:
+    """Rows of the change log as changes of the counts: +1 for each new copy, -1 for each replaced one."""
+    new = log.select(*SURVIVOR_ORDER, F.lit(1).cast("bigint").alias("item_count"))
+    old = log.where(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*", F.lit(-1).cast("bigint").alias("item_count"))
+    return new.unionByName(old)
 
 
 def _on_time(rows: DataFrame) -> DataFrame:
@@ -126,30 +136,13 @@ class DetectionSink:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         tables = self.tables
-        changed = updates.select(*DETECTION_COLUMNS)
-        if batch_id > 0:
-            # Best copies only improve, so one that the log holds is the id's current one.
-            known = _log(spark, tables).where(F.col(BATCH) < batch_id).select(
-                *[F.col(c).alias(f"__{c}") for c in DETECTION_COLUMNS])
-            changed = changed.join(known, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in DETECTION_COLUMNS], "left_anti")
-        write_partitions_replacing(changed.withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
-        log = _log(spark, tables)
-        new = log.where(F.col(BATCH) == batch_id).select(*DETECTION_COLUMNS)
-        ids = new.select(F.col("detection_oid").alias("__id"))
-        earlier = log.where(F.col(BATCH) < batch_id).join(
-            ids, F.col("detection_oid").eqNullSafe(F.col("__id")), "left_semi")
-        old = keep_first_per_key(earlier.select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
-        changes = _signed(new, 1).unionByName(_signed(old, -1))
-        # Both snapshots derive from the same signed rows; keep them for the batch
-        # instead of scanning the log twice (lost blocks are recomputed).
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = _advance(spark, tables.counts, changes, [LOCATION_ID, ITEM], batch_id)
-            _advance(spark, tables.hourly_counts,
-                     _on_time(changes).withColumn("window_start", utc_hour("detected_at")),
-                     [LOCATION_ID, ITEM, "window_start"], batch_id)
-        finally:
-            changes.unpersist()
+        earlier = _log(spark, tables).where(F.col(BATCH) < batch_id) if batch_id > 0 else updates.where(F.lit(False))
+        write_partitions_replacing(improved_copies(updates, earlier).withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
+        changes = _signed_changes(_log(spark, tables).where(F.col(BATCH) == batch_id))
+        counts = _advance(spark, tables.counts, changes, [LOCATION_ID, ITEM], batch_id)
+        _advance(spark, tables.hourly_counts,
+                 _on_time(changes).withColumn("window_start", utc_hour("detected_at")),
+                 [LOCATION_ID, ITEM, "window_start"], batch_id)
         write_replacing(ranking_from_counts(counts, self.locations, self.x), tables.ranking)
         write_replacing(alerts_from_counts(counts, self.locations, self.x), tables.alerts)
 
@@ -170,18 +163,19 @@ def _advance(spark: SparkSession, root: str, changes: DataFrame, keys: list[str]
     an older one because it is empty; readers leave them out. A missing slot of
     the batch before is an error.
     """
-    delta = changes.groupBy(*keys).agg(F.sum("__sign").cast("bigint").alias("item_count"))
+    delta = changes.select(*keys, "item_count")
     if batch_id > 0:
         delta = delta.unionByName(spark.read.parquet(_slot(root, batch_id - 1)).select(*keys, "item_count"))
     summed = delta.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
-    write_replacing(summed.withColumn(BATCH, F.lit(batch_id)), _slot(root, batch_id))
+    # The slot is not read here, and the other one stays complete: no staged copy is needed.
+    summed.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(_slot(root, batch_id))
     return spark.read.parquet(_slot(root, batch_id)).where("item_count > 0").select(*keys, "item_count")
 
 
 def start_detection_stream(stream: DataFrame, tables: DetectionTables, locations: DataFrame,
                            checkpoint_path: str, x: int = 10, available_now: bool = True) -> StreamingQuery:
     """Start maintaining ``tables`` from ``stream``; progress is kept at ``checkpoint_path``."""
-    writer = (best_copies(stream).writeStream.outputMode("update")
+    writer = (stream.writeStream
               .foreachBatch(DetectionSink(tables, locations, x))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -255,7 +249,7 @@ def compact_tables(spark: SparkSession, source: DetectionTables, target: Detecti
     last = log.agg(F.max(BATCH)).scalar()
     earlier = keep_first_per_key(log.where(F.col(BATCH) < last).select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
     compacted = earlier.withColumn(BATCH, F.lit(COMPACTED_BATCH).cast("long"))
-    write_partitions_replacing(compacted.unionByName(log.where(F.col(BATCH) == last)), target.log, [BATCH])
+    write_partitions_replacing(log.where(F.col(BATCH) == last).unionByName(compacted, allowMissingColumns=True), target.log, [BATCH])
     for folder in ("counts", "hourly_counts"):
         slots = spark.read.parquet(getattr(source, folder))
         slots.write.mode("overwrite").partitionBy(SLOT).parquet(getattr(target, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -140,3 +141,11 @@ def test_a_missing_slot_is_an_error(spark, scratch):
     sink(rows, 0)
     with pytest.raises(AnalysisException):
         sink(rows, 2)
+
+
+def test_improved_copies_carry_the_copy_they_replace(spark):
+    logged = spark.createDataFrame([(1, 1, "c", T, T, 0.5), (1, 1, "b", T, T, 0.5), (2, 1, "a", T, T, 0.5), (None, None, None, None, T, None)], DDL)
+    arrived = spark.createDataFrame([(1, 1, "a", T, T, 0.5), (1, 1, "z", T, T, 0.5), (2, 1, "a", T, T, 0.5), (3, 1, "a", T, T, 0.5),
+                                     (None, None, None, T, T, None)], DDL)
+    found = {r["detection_oid"]: (r["item_name"], r["replaced"] and tuple(r["replaced"])) for r in st.improved_copies(arrived, logged).collect()}
+    assert found == {1: ("a", (1, "b", T, T, 0.5)), 3: ("a", None), None: (None, (None, None, None, T, None))}
