@@ -149,3 +149,11 @@ def test_improved_copies_carry_the_copy_they_replace(spark):
                                      (None, None, None, T, T, None)], DDL)
     found = {r["detection_oid"]: (r["item_name"], r["replaced"] and tuple(r["replaced"])) for r in st.improved_copies(arrived, logged).collect()}
     assert found == {1: ("a", (1, "b", T, T, 0.5)), 3: ("a", None), None: (None, (None, None, None, T, None))}
+
+
+def test_a_batch_stages_no_copy_of_its_counts(spark, scratch, monkeypatch):
+    tables, replaced = st.DetectionTables(f"{scratch}/tables"), []
+    monkeypatch.setattr(st, "write_replacing", lambda rows, path: replaced.append(path))
+    st.DetectionSink(tables, spark.createDataFrame([(1, "P", 0)], LOC_DDL))(spark.createDataFrame(WAVES[0], DDL), 0)
+    assert replaced == [tables.ranking, tables.alerts]
+    assert bag(st.current_hourly_counts(spark, tables)) == Counter({(1, "b", T, 1): 1, (1, "a", T, 1): 1})
