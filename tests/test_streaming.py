@@ -157,3 +157,9 @@ def test_a_batch_stages_no_copy_of_its_counts(spark, scratch, monkeypatch):
     st.DetectionSink(tables, spark.createDataFrame([(1, "P", 0)], LOC_DDL))(spark.createDataFrame(WAVES[0], DDL), 0)
     assert replaced == [tables.ranking, tables.alerts]
     assert bag(st.current_hourly_counts(spark, tables)) == Counter({(1, "b", T, 1): 1, (1, "a", T, 1): 1})
+
+
+def test_counts_change_by_one_partition_of_the_log(spark, scratch):
+    tables, _ = run(spark, scratch, [[(1, 1, "b", T, T, 0.5), (2, 1, "b", T, T, 0.5)], [(1, 1, "a", T, T, 0.5), (2, 1, "b", T, T, 0.5)]])
+    changes = st._signed_changes(spark.read.schema(st.LOG_STRUCT).parquet(tables.log).where("batch = 1"))
+    assert bag(changes.select("item_name", "item_count")) == Counter({("a", 1): 1, ("b", -1): 1})
