@@ -163,3 +163,12 @@ def test_counts_change_by_one_partition_of_the_log(spark, scratch):
     tables, _ = run(spark, scratch, [[(1, 1, "b", T, T, 0.5), (2, 1, "b", T, T, 0.5)], [(1, 1, "a", T, T, 0.5), (2, 1, "b", T, T, 0.5)]])
     changes = st._signed_changes(spark.read.schema(st.LOG_STRUCT).parquet(tables.log).where("batch = 1"))
     assert bag(changes.select("item_name", "item_count")) == Counter({("a", 1): 1, ("b", -1): 1})
+
+
+def test_alerts_follow_replaced_copies(spark, scratch):
+    # Location 1 reaches two items, then loses one as a better copy of id 2 moves it to location 0.
+    waves = [[(1, 1, "a", T, T, 0.5)], [(2, 1, "b", T, T, 0.5)], [(2, 0, "b", T, T, 0.5)]]
+    for count, short in ((1, {1}), (2, set()), (3, {0, 1})):
+        tables, _ = run(spark, f"{scratch}/{count}", waves[:count])
+        assert {r[0] for r in spark.read.parquet(tables.alerts).collect()} == short
+    assert "replaced" in spark.read.parquet(tables.log).columns
