@@ -172,3 +172,8 @@ def test_alerts_follow_replaced_copies(spark, scratch):
         tables, _ = run(spark, f"{scratch}/{count}", waves[:count])
         assert {r[0] for r in spark.read.parquet(tables.alerts).collect()} == short
     assert "replaced" in spark.read.parquet(tables.log).columns
+
+
+def test_executors_keep_no_state_for_the_stream(spark, scratch):
+    run(spark, scratch, WAVES[:1])
+    assert Path(f"{scratch}/checkpoint/commits").is_dir() and not Path(f"{scratch}/checkpoint/state").exists()
