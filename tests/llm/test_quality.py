@@ -10,7 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sightline.llm.quality import IsolationForest, best_limit, fit_quality, judged, statistics, text_statistics
+from sightline.llm.quality import IsolationForest, best_limit, fit_quality, judged, statistics, text_statistics, traits
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +79,12 @@ def test_without_labels_the_limits_alone_decide(spark):
     model = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["doc_id"]: r["kept"] for r in judged(text_statistics(docs), model).collect()} == {1: True, 2: False}
     assert judged(text_statistics(docs.where("false")), model).count() == 0
+
+
+def test_the_forest_counts_every_labelled_text(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, _prose(rng)) for i in range(700)], "doc_id long, text string").repartition(3)
+    forest = fit_quality(docs, docs.selectExpr("doc_id", "1 quality")).forest
+    rows = text_statistics(docs).select(*traits()).toPandas().to_numpy(dtype=float)
+    assert (forest.count(rows).sum(axis=1) == 700).all()
+    assert np.array_equal(forest.depths, IsolationForest.fit(rows, rows.min(axis=0), rows.max(axis=0)).depths)
