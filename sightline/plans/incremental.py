@@ -23,12 +23,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import DETECTION_COLUMNS, ITEM, LOCATION_ID, LOCATION_NAME, location_label
+from sightline.functions.columns import (
+    DETECTION_COLUMNS,
+    ITEM,
+    LOCATION_ID,
+    LOCATION_NAME,
+    SURVIVOR_ORDER,
+    location_label,
+    nulls_last_key,
+)
 from sightline.operators.aggregate import count_items
 from sightline.operators.dedupe import dedupe_detections
 from sightline.operators.lookup import lookup_location_names
 from sightline.operators.ranking import RANK, top_items
-from sightline.sources.storage import note_made, remove_made, staged, write_partitions_replacing, write_replacing
+from sightline.sources.storage import hadoop_path, note_made, remove_made, write_partitions_replacing, write_replacing
 from sightline.sources.versions import current_folder, free_folder, make_current
 
 DELIVERY = "delivery"
@@ -38,6 +46,8 @@ STORED_SCHEMA = """detection_oid bigint, geographical_location_oid bigint, item_
 COUNTS_SCHEMA = "geographical_location_oid bigint, item_name string, item_count bigint, last_delivery string, delivery string"
 # The partition of compacted rows, whose own deliveries are in a column.
 COMPACTED = "compacted"
+# About how large the files of compacted detections are.
+FILE_BYTES = 64 << 20
 
 
 def _folder(spark: SparkSession, path: str) -> str:
@@ -62,21 +72,27 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _best_unstored(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The best copy of each id that ``stored`` lacks. Of stored rows only the id is read and shuffled."""
+    copies = delivery.select("detection_oid", nulls_last_key(SURVIVOR_ORDER).alias("__copy"))
+    rows = copies.unionByName(stored.select("detection_oid"), allowMissingColumns=True)
+    per_id = rows.groupBy("detection_oid").agg(F.min("__copy").alias("__best"), F.bool_or(F.col("__copy").isNull()).alias("__stored"))
+    return per_id.where(~F.col("__stored")).select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER])
+
+
 def merge_new_detections(spark: SparkSession, table_path: str, delivery: DataFrame, delivery_id: str) -> DataFrame:
     """Insert-only merge of a delivery into the stored deduplicated detections.
 
-    The delivery is deduplicated with the usual survivor order and staged;
-    only ids the table does not hold yet are inserted, so stored rows are
+    The delivery is deduplicated with the usual survivor order; only ids the
+    table does not hold yet are inserted, so stored rows are
     never replaced, not even by conflicting later copies. Returns the stored table.
     """
-    with staged(dedupe_detections(delivery.select(*DETECTION_COLUMNS)), "delivery") as best:
-        stored = _read_if_present(spark, table_path)
-        if stored is not None:
-            stored_ids = stored.where(F.col(DELIVERY) != F.lit(delivery_id)).select(
-                F.col("detection_oid").alias("__stored_id")
-            )
-            best = best.join(stored_ids, F.col("detection_oid").eqNullSafe(F.col("__stored_id")), "left_anti")
-        _write_delivery(best, table_path, delivery_id)
+    stored = _read_if_present(spark, table_path)
+    if stored is None:
+        best = dedupe_detections(delivery.select(*DETECTION_COLUMNS))
+    else:
+        best = _best_unstored(delivery, stored.where(F.col(DELIVERY) != F.lit(delivery_id)))
+    _write_delivery(best, table_path, delivery_id)
     return stored_detections(spark, table_path)
 
 
@@ -114,8 +130,7 @@ def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def _replace_compacted(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as the only partition of a new version, then drop what it replaces."""
     spark, before, after = rows.sparkSession, _folder(rows.sparkSession, path), free_folder(rows.sparkSession, path)
-    # Rebalanced rows are written as files of Spark's advisory partition size.
-    rows.hint("rebalance").withColumn(DELIVERY, F.lit(COMPACTED)).write.mode("overwrite").partitionBy(DELIVERY).parquet(after)
+    rows.withColumn(DELIVERY, F.lit(COMPACTED)).write.mode("overwrite").partitionBy(DELIVERY).parquet(after)
     note_made(after)
     make_current(spark, path, after)
     if before == path:
@@ -125,6 +140,12 @@ def _replace_compacted(rows: DataFrame, path: str) -> None:
         remove_made(spark, before)
 
 
+def _files_needed(spark: SparkSession, path: str) -> int:
+    """How many files of ``FILE_BYTES`` the table's present files fill."""
+    folder, system = hadoop_path(spark, _folder(spark, path))
+    return -(-system.getContentSummary(folder).getLength() // FILE_BYTES) or 1
+
+
 def _partitions(spark: SparkSession, path: str) -> list[tuple[str]]:
     """The deliveries that have a partition in ``path`` itself: one short row each."""
     return spark.read.schema(f"{DELIVERY} string").option("basePath", path).parquet(f"{path}/{DELIVERY}=*").select(DELIVERY).distinct().collect()
@@ -141,10 +162,15 @@ def compact(spark: SparkSession, table_path: str, counts_path: str) -> None:
     and the first partitions, from before the table had versions, until someone removes them.
     """
     stored = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path))
-    _replace_compacted(stored.withColumn("first_delivery", F.coalesce("first_delivery", DELIVERY)), table_path)
+    # Small files are read together and written as one, so no row is shuffled.
+    _replace_compacted(stored.withColumn("first_delivery", F.coalesce("first_delivery", DELIVERY))
+                       .coalesce(_files_needed(spark, table_path)), table_path)
     stored = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, table_path))
-    _replace_compacted(stored.groupBy(LOCATION_ID, ITEM).agg(
-        F.count(F.lit(1)).alias("item_count"), _latest(F.col("first_delivery")).alias("last_delivery")), counts_path)
+    # Counted by delivery first: the latest text is then sought among few rows, not by sorting all of them.
+    by_delivery = stored.groupBy(LOCATION_ID, ITEM, "first_delivery").agg(F.count(F.lit(1)).alias("item_count"))
+    # Rebalanced rows are written as files of Spark's advisory partition size.
+    _replace_compacted(by_delivery.groupBy(LOCATION_ID, ITEM).agg(
+        F.sum("item_count").alias("item_count"), _latest(F.col("first_delivery")).alias("last_delivery")).hint("rebalance"), counts_path)
 
 
 def refresh_top_items(spark: SparkSession, counts_path: str, locations: DataFrame, output_path: str,

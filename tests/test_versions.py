@@ -164,3 +164,15 @@ def test_names_fold_by_case_space_and_form():
 def test_an_empty_log_has_an_empty_quarantine(spark, scratch):
     write_quarantine(spark.createDataFrame([], DDL), f"{scratch}/q")
     assert read_quarantine(spark, f"{scratch}/q").count() == 0
+
+
+def test_compacted_files_follow_the_size_of_the_table(spark, scratch, monkeypatch):
+    stored, counts = f"{scratch}/stored", f"{scratch}/counts"
+    for n, delivery in enumerate(deliveries(spark)):
+        inc.merge_new_detections(spark, stored, delivery, str(n))
+    monkeypatch.setattr(inc, "FILE_BYTES", 1000)
+    inc.compact(spark, stored, counts)
+    assert len(files_in(stored)) > 1
+    monkeypatch.undo()
+    inc.compact(spark, stored, counts)
+    assert len(files_in(stored)) == 1
