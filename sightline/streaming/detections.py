@@ -2,27 +2,28 @@
 
 The stream itself keeps no state. For each micro-batch a ``foreachBatch`` sink
 
-1. groups the arriving rows and the change log by detection id, and writes the
-   ids whose best copy so far has just arrived as the log's partition
+1. groups the arriving rows and the change log by detection id, and writes the ids whose best copy so far has just arrived as the log's partition
    ``batch=<id>``, each with the copy it replaces (the same survivor rule as the
    batch deduplication; no clock is involved),
-2. applies that partition as signed changes to the counts per (location, item),
-   and per (location, item, UTC hour) for on-time rows: +1 for a new best copy
-   and -1 for a replaced one,
-3. republishes the current ranking and shortfall alerts from the counts.
-
-Counts live in two snapshot slots: batch ``b`` reads slot ``(b - 1) % 2``,
+2. applies that partition as signed changes to the counts per (location, item):
+   +1 for a new best copy and -1 for a replaced one,
+3. adds the same changes of on-time rows per (location, item, UTC hour) as a
+   partition of the hourly counts, which readers sum,
+4. republishes the current ranking and shortfall alerts from the counts.
+
+There are nearly as many hours of items as detections, so a batch writes only the
+hours that it changes. The far fewer counts per item live in two snapshot slots: batch ``b`` reads slot ``(b - 1) % 2``,
 adds its changes and overwrites slot ``b % 2``, so a batch costs as much as
 the current counts, not their history. Every write replaces exactly what its
-batch id owns (a log partition or a slot), and Spark replays an unfinished
+batch id owns (a partition or a slot), and Spark replays an unfinished
 batch with the same id and rows after a restart, so stops and
 restarts neither lose nor double any id. Readers take the slot with the
 larger batch id; while one slot is rewritten the other still holds the
 previous batch's complete counts.
 
-Each batch reads the change log once. The log grows with every improved
-or new id; :func:`compact_tables` reduces all but its last batch to one row
-per id while the stream is stopped.
+Each batch reads the change log once. The log and the hourly changes grow with
+every improved or new id; :func:`compact_tables` reduces all but their last batch
+to one row per id or hour while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -60,6 +61,9 @@ ON_TIME_SECONDS = 2 * 3600.0
 
 DETECTIONS_STRUCT = T.StructType([T.StructField(f.name, f.target, True) for f in DETECTIONS_SCHEMA])
 COPY_STRUCT = T.StructType([DETECTIONS_STRUCT[c] for c in SURVIVOR_ORDER])
+HOUR_KEYS = [LOCATION_ID, ITEM, "window_start"]
+HOURLY_STRUCT = T.StructType([DETECTIONS_STRUCT[LOCATION_ID], DETECTIONS_STRUCT[ITEM], T.StructField("window_start", T.TimestampType()),
+                              T.StructField("item_count", T.LongType()), T.StructField(BATCH, T.LongType())])
 LOG_STRUCT = T.StructType([*DETECTIONS_STRUCT.fields, T.StructField(REPLACED, COPY_STRUCT), T.StructField(BATCH, T.LongType())])
 
 
@@ -140,9 +144,8 @@ class DetectionSink:
         write_partitions_replacing(improved_copies(updates, earlier).withColumn(BATCH, F.lit(batch_id)), tables.log, [BATCH])
         changes = _signed_changes(_log(spark, tables).where(F.col(BATCH) == batch_id))
         counts = _advance(spark, tables.counts, changes, [LOCATION_ID, ITEM], batch_id)
-        _advance(spark, tables.hourly_counts,
-                 _on_time(changes).withColumn("window_start", utc_hour("detected_at")),
-                 [LOCATION_ID, ITEM, "window_start"], batch_id)
+        hours = _summed(_on_time(changes).withColumn("window_start", utc_hour("detected_at")), HOUR_KEYS)
+        hours.write.mode("overwrite").parquet(f"{tables.hourly_counts}/{BATCH}={batch_id}")
         write_replacing(ranking_from_counts(counts, self.locations, self.x), tables.ranking)
         write_replacing(alerts_from_counts(counts, self.locations, self.x), tables.alerts)
 
@@ -152,6 +155,15 @@ def _log(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     return spark.read.schema(LOG_STRUCT).parquet(tables.log)
 
 
+def _hourly_changes(spark: SparkSession, tables: DetectionTables) -> DataFrame:
+    """What each batch added to the hourly counts."""
+    return spark.read.schema(HOURLY_STRUCT).parquet(tables.hourly_counts)
+
+
+def _summed(changes: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
+
+
 def _slot(root: str, batch_id: int) -> str:
     return f"{root}/{SLOT}={batch_id % 2}"
 
@@ -166,9 +178,8 @@ def _advance(spark: SparkSession, root: str, changes: DataFrame, keys: list[str]
     delta = changes.select(*keys, "item_count")
     if batch_id > 0:
         delta = delta.unionByName(spark.read.parquet(_slot(root, batch_id - 1)).select(*keys, "item_count"))
-    summed = delta.groupBy(*keys).agg(F.sum("item_count").cast("bigint").alias("item_count"))
     # The slot is not read here, and the other one stays complete: no staged copy is needed.
-    summed.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(_slot(root, batch_id))
+    _summed(delta, keys).withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(_slot(root, batch_id))
     return spark.read.parquet(_slot(root, batch_id)).where("item_count > 0").select(*keys, "item_count")
 
 
@@ -188,20 +199,16 @@ def current_detections(spark: SparkSession, tables: DetectionTables) -> DataFram
     return keep_first_per_key(log, "detection_oid", list(SURVIVOR_ORDER))
 
 
-def _latest_slot(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    slots = spark.read.parquet(root)
-    latest = slots.agg(F.max(BATCH)).scalar()
-    return slots.where((F.col(BATCH) == latest) & (F.col("item_count") > 0)).select(*keys, "item_count")
-
-
 def current_counts(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     """Per-(location, item) counts of the deduplicated table."""
-    return _latest_slot(spark, tables.counts, [LOCATION_ID, ITEM])
+    slots = spark.read.parquet(tables.counts)
+    latest = slots.agg(F.max(BATCH)).scalar()
+    return slots.where((F.col(BATCH) == latest) & (F.col("item_count") > 0)).select(LOCATION_ID, ITEM, "item_count")
 
 
 def current_hourly_counts(spark: SparkSession, tables: DetectionTables) -> DataFrame:
     """Per-(location, item, UTC hour) counts of on-time deduplicated rows."""
-    return _latest_slot(spark, tables.hourly_counts, [LOCATION_ID, ITEM, "window_start"])
+    return _summed(_hourly_changes(spark, tables), HOUR_KEYS).where("item_count > 0")
 
 
 def ranking_from_counts(counts: DataFrame, locations: DataFrame, x: int = 10) -> DataFrame:
@@ -237,11 +244,11 @@ COMPACTED_BATCH = -1
 
 
 def compact_tables(spark: SparkSession, source: DetectionTables, target: DetectionTables) -> DetectionTables:
-    """Copy a stopped stream's tables into ``target`` with the earlier change log reduced to one row per id.
+    """Copy a stopped stream's tables into ``target`` with the earlier changes reduced to one row per id or hour.
 
-    The reduced log is stored as batch ``-1``, an id no micro-batch uses, so
+    Reduced changes are stored as batch ``-1``, an id no micro-batch uses, so
     look-ups of earlier versions still find every id. The last batch keeps its
-    own partition, since the stream may replay it. Both count
+    own partitions, since the stream may replay it. Both count
     slots are copied as they are. Restart the stream with ``target`` and the
     same checkpoint; ``source`` is left untouched.
     """
@@ -250,9 +257,11 @@ def compact_tables(spark: SparkSession, source: DetectionTables, target: Detecti
     earlier = keep_first_per_key(log.where(F.col(BATCH) < last).select(*DETECTION_COLUMNS), "detection_oid", list(SURVIVOR_ORDER))
     compacted = earlier.withColumn(BATCH, F.lit(COMPACTED_BATCH).cast("long"))
     write_partitions_replacing(log.where(F.col(BATCH) == last).unionByName(compacted, allowMissingColumns=True), target.log, [BATCH])
-    for folder in ("counts", "hourly_counts"):
-        slots = spark.read.parquet(getattr(source, folder))
-        slots.write.mode("overwrite").partitionBy(SLOT).parquet(getattr(target, folder))
+    hourly = _hourly_changes(spark, source)
+    last_hourly = hourly.agg(F.max(BATCH)).scalar()
+    hours = _summed(hourly.where(F.col(BATCH) < last_hourly), HOUR_KEYS).withColumn(BATCH, F.lit(COMPACTED_BATCH).cast("long"))
+    write_partitions_replacing(hourly.where(F.col(BATCH) == last_hourly).unionByName(hours), target.hourly_counts, [BATCH])
+    spark.read.parquet(source.counts).write.mode("overwrite").partitionBy(SLOT).parquet(target.counts)
     for folder in ("ranking", "alerts"):
         write_replacing(spark.read.parquet(getattr(source, folder)), getattr(target, folder))
     return target

@@ -177,3 +177,14 @@ def test_alerts_follow_replaced_copies(spark, scratch):
 def test_executors_keep_no_state_for_the_stream(spark, scratch):
     run(spark, scratch, WAVES[:1])
     assert Path(f"{scratch}/checkpoint/commits").is_dir() and not Path(f"{scratch}/checkpoint/state").exists()
+
+
+def test_a_batch_writes_only_the_hours_it_changes(spark, scratch):
+    waves = [[(1, 1, "b", T, T, 0.5), (2, 1, "b", T + H, T + H, 0.5)], [(1, 1, "a", T, T, 0.5)], [(3, 1, "b", T + H, T + H, 0.5)]]
+    tables, _ = run(spark, scratch, waves)
+    written = spark.read.parquet(tables.hourly_counts).where("batch = 1").select("item_name", "window_start", "item_count")
+    assert bag(written) == Counter({("a", T, 1): 1, ("b", T, -1): 1})
+    expected = Counter({(1, "a", T, 1): 1, (1, "b", T + H, 2): 1})
+    assert bag(st.current_hourly_counts(spark, tables)) == expected
+    compacted = st.compact_tables(spark, tables, st.DetectionTables(f"{scratch}/compacted"))
+    assert bag(st.current_hourly_counts(spark, compacted)) == expected
