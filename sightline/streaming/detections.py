@@ -2,7 +2,8 @@
 
 The stream itself keeps no state. For each micro-batch a ``foreachBatch`` sink
 
-1. groups the arriving rows and the change log by detection id, and writes the ids whose best copy so far has just arrived as the log's partition
+1. deduplicates the arriving rows, looks their ids up in the change log, and
+   writes the ids whose best copy so far has just arrived as the log's partition
    ``batch=<id>``, each with the copy it replaces (the same survivor rule as the
    batch deduplication; no clock is involved),
 2. applies that partition as signed changes to the counts per (location, item):
@@ -28,9 +29,10 @@ to one row per id or hour while the stream is stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -75,19 +77,29 @@ def detection_stream(spark: SparkSession, landing_path: str, files_per_batch: in
     return conform(reader.parquet(landing_path), DETECTIONS_SCHEMA, "detections")
 
 
+def _first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is first by ``order``, NULLs last. Each task passes on one row per key."""
+    window = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in order])
+    return rows.withColumn("__place", F.row_number().over(window)).where("__place = 1").drop("__place")
+
+
 def improved_copies(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """The ids whose best copy is in ``arrived`` and not in ``logged``, with the ``replaced`` copy if there is one.
 
-    Both tables may hold an id several times. They are grouped together, so that
-    each row is shuffled once at most and an id's replays are combined before.
+    Both tables may hold an id several times. Only ``arrived`` is deduplicated: the
+    far longer ``logged`` is joined to it as it is, so most of its rows match nothing
+    and are dropped before any copies are compared.
     """
-    copy, is_new = nulls_last_key(SURVIVOR_ORDER), F.col("__new")
-    rows = (arrived.select(*DETECTION_COLUMNS, F.lit(True).alias("__new"))
-            .unionByName(logged.select(*DETECTION_COLUMNS, F.lit(False).alias("__new"))))
-    per_id = rows.groupBy("detection_oid").agg(F.min(F.when(is_new, copy)).alias("__best"), F.min(F.when(~is_new, copy)).alias("__old"))
-    improved = per_id.where(F.col("__best").isNotNull() & (F.col("__old").isNull() | (F.col("__best") < F.col("__old"))))
-    replaced = F.when(F.col("__old").isNotNull(), F.struct(*[F.col(f"__old.{c}").alias(c) for c in SURVIVOR_ORDER]))
-    return improved.select("detection_oid", *[F.col(f"__best.{c}").alias(c) for c in SURVIVOR_ORDER], replaced.alias(REPLACED))
+    # NULL is an id like any other; as two plain columns it can be joined and grouped in one partitioning.
+    keys = {"__id": F.coalesce("detection_oid", F.lit(0)), "__no_id": F.col("detection_oid").isNull()}
+    earlier = [f"__old_{c}" for c in SURVIVOR_ORDER]
+    best = _first_by(arrived.select("detection_oid", *SURVIVOR_ORDER).withColumns(keys), list(keys), SURVIVOR_ORDER)
+    old = logged.withColumns(keys).select(*keys, *[F.col(c).alias(o) for c, o in zip(SURVIVOR_ORDER, earlier)], F.lit(True).alias("__known"))
+    per_id = _first_by(best.join(old, list(keys), "left"), list(keys), earlier)
+    known = F.col("__known").isNotNull()
+    improved = per_id.where(~known | (nulls_last_key(SURVIVOR_ORDER) < nulls_last_key(earlier)))
+    replaced = F.when(known, F.struct(*[F.col(o).alias(c) for c, o in zip(SURVIVOR_ORDER, earlier)]))
+    return improved.select("detection_oid", *SURVIVOR_ORDER, replaced.alias(REPLACED))
 
 
 @dataclass(frozen=True)

@@ -188,3 +188,9 @@ def test_a_batch_writes_only_the_hours_it_changes(spark, scratch):
     assert bag(st.current_hourly_counts(spark, tables)) == expected
     compacted = st.compact_tables(spark, tables, st.DetectionTables(f"{scratch}/compacted"))
     assert bag(st.current_hourly_counts(spark, compacted)) == expected
+
+
+def test_the_log_is_looked_up_and_not_regrouped(spark):
+    rows = spark.createDataFrame(WAVES[1], DDL)
+    plan = st.improved_copies(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and "Aggregate" not in plan
