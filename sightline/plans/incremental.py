@@ -148,7 +148,13 @@ def _files_needed(spark: SparkSession, path: str) -> int:
 
 def _partitions(spark: SparkSession, path: str) -> list[tuple[str]]:
     """The deliveries that have a partition in ``path`` itself: one short row each."""
-    return spark.read.schema(f"{DELIVERY} string").option("basePath", path).parquet(f"{path}/{DELIVERY}=*").select(DELIVERY).distinct().collect()
+    try:
+        rows = spark.read.schema(f"{DELIVERY} string").option("basePath", path).parquet(f"{path}/{DELIVERY}=*")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):  # nothing was stored before the first compaction
+            return []
+        raise
+    return rows.select(DELIVERY).distinct().collect()
 
 
 def compact(spark: SparkSession, table_path: str, counts_path: str) -> None:
