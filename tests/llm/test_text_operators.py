@@ -267,6 +267,17 @@ def test_long_pieces_are_encoded_but_not_remembered():
     assert max(map(len, encoder.known)) <= REMEMBERED_CHARS
 
 
+def test_words_are_remembered_without_what_follows_them():
+    encoder = WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    # Made-up mixes of what may part words or hold them together.
+    parts = ["word", "na\u00efve", "it's", "'", "re", "  ", "\n", "\t", "1,234", "<|endoftext|>", "\u00a0", "\u3000", "\u1ebf", "\u200b", "(", *" " * 6]
+    texts = [" word, word. word", *("".join(random.Random(i).choices(parts, k=i % 40)) for i in range(2000))]
+    encoder.encode(texts[:1])
+    assert set(encoder.known) == {" word", ",", "."}
+    for text, encoded in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(encoded, "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_toxicity_learns_from_whole_texts():
     # Made-up words stand in for insults; they come only at the end of long texts.
     vocabulary = words(0, 500).split()
