@@ -49,6 +49,15 @@ def plain_links(text: str | None) -> tuple[list, list]:
     return groups, [(i, j) for i, s, e in a for j, t, f in b if s < f and t < e]
 
 
+@pytest.mark.skipif(not all(map(os.path.exists, FILES)), reason="no vocabulary files")
+def test_words_are_remembered_between_blocks():
+    known, pieces = tokenizers(*FILES), [" remembered,", " it's", " <|endoftext|>", " na\u00efve"]
+    first = known.encode(pieces)
+    assert {" remembered", ",", " it"} <= known.words.known.keys()
+    assert known.encode(pieces) == first
+    assert first[0] == [known.a.encode(p, add_special_tokens=False).ids for p in pieces]
+
+
 @pytest.mark.skipif(not all(map(os.path.exists, FILES)), reason="no vocabulary files")
 def test_documents(spark):
     rng = random.Random(3)
