@@ -25,15 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity("text", queries.toxicity_model(spark, sf_dir)) < 0.5)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a key for each row, as ids may be missing or occur twice, and the key's name.
 
     The numbers depend on how the rows are dealt to tasks, so they are written down
     before anything relies on them.
     """
-    key = "row_key"
-    while key in docs.columns:
-        key += "_"
+    key = unused_name(docs, "row_key")
     return materialize(docs.withColumn(key, F.monotonically_increasing_id()), spark, "numbered"), key
 
 
@@ -47,8 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
-    rows, key = numbered(spark, docs)
+    """Keep documents that contain no benchmark item. Only the text decides, so its hash is the key and no copy is stored."""
+    key = unused_name(docs, "text_key")
+    rows = docs.withColumn(key, F.xxhash64("text"))
     leaked = contained_items(rows, queries.table(spark, sf_dir, "benchmark"), key=key).select(F.col("doc_id").alias(key))
     return rows.join(leaked.distinct(), key, "left_anti").select(*docs.columns)
 

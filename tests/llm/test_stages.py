@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from corpus_pipeline import drop_leaked, drop_near_duplicates, mix_sources, numbered
+from sightline.llm.near_duplicates import near_duplicates
+from sightline.sources.storage import storage_root
 
 
 def test_row_keys_do_not_depend_on_later_parallelism(spark, scratch):
@@ -31,3 +35,16 @@ def test_columns_of_any_name_come_through(spark, scratch):
     mixed = mix_sources(spark, clean, scratch)
     assert mixed.columns == docs.columns
     assert {(r["doc_id"], r["parts"], r["row_key"]) for r in mixed.collect()} <= {(i, f"p{i}", 100 + i) for i in range(3)}
+
+
+def test_no_copies_of_texts_or_their_shingles_stay_in_storage(spark, scratch):
+    shared = [f"w{k}" for k in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*shared, f"own{i}"])) for i in range(6)], "doc_id long, text string")
+    spark.createDataFrame([(1, " ".join(f"item{k}" for k in range(30)))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    folder = f"{storage_root(spark).removeprefix('file:')}/sightline"
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
+    assert drop_leaked(spark, docs, scratch).count() == 6
+    left = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+    assert "groups" in left
+    assert not left & {"full-sets", "prefixes", "unsettled", "pairs", "numbered"}
